@@ -42,6 +42,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     spark = edges.sparkSession
     shared_dir(spark)
+    edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("v")).distinct()
     labels = nodes.select(
         "v", F.when(F.col("v.kind") == TEACHER, F.col("v.node")).alias("label")

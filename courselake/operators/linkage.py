@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from courselake.functions.names import clean_name, match_key
+from courselake.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 PAD_START = "\u0002"
 PAD_END = "\u0003"

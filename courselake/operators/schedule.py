@@ -86,17 +86,17 @@ def instructor_schedule_conflicts(meetings: DataFrame, instructors: DataFrame) -
     slots = weekday_slots(meetings).join(taught, PACKAGE_KEY)
     order = PACKAGE_KEY[1:] + ["component"]
     pairs = _overlapping_pairs(slots, ["term", "instructor_name", "weekday"], order, ["section_id"])
-    lp = F.struct(*[F.col(f"l_{c}") for c in PACKAGE_KEY[1:]])
-    rp = F.struct(*[F.col(f"r_{c}") for c in PACKAGE_KEY[1:]])
+    lp = F.struct(*[F.col(f"l_{c}").alias(c) for c in PACKAGE_KEY[1:]])
+    rp = F.struct(*[F.col(f"r_{c}").alias(c) for c in PACKAGE_KEY[1:]])
     different = pairs.where(lp != rp)
     left_first = lp < rp
-    a = F.when(left_first, F.struct(lp.alias("k"), F.col("l_section_id").alias("s"))).otherwise(
-        F.struct(rp.alias("k"), F.col("r_section_id").alias("s")))
-    b = F.when(left_first, F.struct(rp.alias("k"), F.col("r_section_id").alias("s"))).otherwise(
-        F.struct(lp.alias("k"), F.col("l_section_id").alias("s")))
+    left = F.struct(lp.alias("k"), F.col("l_section_id").alias("s"))
+    right = F.struct(rp.alias("k"), F.col("r_section_id").alias("s"))
     return different.select(
         F.col("l_term").alias("term"), F.col("l_instructor_name").alias("instructor_name"),
-        F.col("l_weekday").alias("weekday"), a.alias("a"), b.alias("b"),
+        F.col("l_weekday").alias("weekday"),
+        F.when(left_first, left).otherwise(right).alias("a"),
+        F.when(left_first, right).otherwise(left).alias("b"),
     ).dropDuplicates(["term", "instructor_name", "weekday", "a", "b"]).select(
         "term", "instructor_name", "weekday",
         F.col("a.s").alias("a_section_id"), F.col("b.s").alias("b_section_id"),

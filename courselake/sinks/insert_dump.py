@@ -23,6 +23,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from courselake.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 ROWS_DIR = "rows"
 DDL_DIR = "ddl"
 
