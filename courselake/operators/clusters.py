@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.session import shared_dir
+from courselake.session import materialize
 
 TEACHER, ROSTER, NAME = "teacher", "roster", "name"
 
@@ -41,12 +41,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     round changes no label.
     """
     spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint()
+    edges = materialize(edges, "identity-edges")
     nodes = edges.select(F.col("src").alias("v")).distinct()
     labels = nodes.select(
         "v", F.when(F.col("v.kind") == TEACHER, F.col("v.node")).alias("label")
-    ).checkpoint()
+    )
+    labels = materialize(labels, "labels")
     for _ in range(max_rounds):
         offered = edges.join(labels.withColumnRenamed("v", "src"), "src").where(F.col("label").isNotNull())
         best = offered.groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
@@ -59,7 +59,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             (F.col("offer").isNotNull() & (F.col("label").isNull() | (F.col("offer") < F.col("label")))).alias(
                 "changed"
             ),
-        ).checkpoint()
+        )
+        updated = materialize(updated, "labels")
         changed = updated.where("changed").limit(1).count()
         labels = updated.drop("changed")
         if changed == 0:

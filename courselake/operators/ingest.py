@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.json import is_json_array, is_json_object, member_is_array
-from courselake.session import shared_dir
+from courselake.session import materialize
 from courselake.sources.catalog import REQUEST_KEY
 from courselake.sources.teachers import valid_teacher_page
 
@@ -80,14 +80,12 @@ def teacher_crawl_chain(pages: DataFrame) -> DataFrame:
     joins), never by walking one page per Spark job or by gathering a crawl into
     one task. A page met again ends the chain.
     """
-    spark = pages.sparkSession
-    shared_dir(spark)
     valid = pages.where(valid_teacher_page(F.col("body"))).select(
         "crawl_id", "page_id", "cursor", "fetched_at",
         F.get_json_object("body", "$.data.search.teachers.pageInfo.endCursor").alias("end_cursor"),
         F.json_array_length(F.get_json_object("body", "$.data.search.teachers.edges")).alias("edges"),
     )
-    valid = valid.dropDuplicates(["page_id"]).checkpoint()
+    valid = materialize(valid.dropDuplicates(["page_id"]), "chain-pages")
     starts = valid.where(F.col("cursor").isNull()).groupBy("crawl_id").agg(
         F.min(F.struct("fetched_at", "page_id")).alias("s")
     ).select("crawl_id", F.col("s.page_id").alias("page_id"))
@@ -99,20 +97,20 @@ def teacher_crawl_chain(pages: DataFrame) -> DataFrame:
     ).select("page_id", F.col("n.page_id").alias("next_id"))
     longest = valid.groupBy("crawl_id").count().agg(F.max("count")).first()[0] or 0
     rounds = max(1, math.ceil(math.log2(longest + 1)))
-    jumps = [succ.checkpoint()]
+    jumps = [materialize(succ, "chain-jumps")]
     for _ in range(rounds - 1):
         j = jumps[-1]
         doubled = j.alias("a").join(j.alias("b"), F.col("a.next_id") == F.col("b.page_id")).select(
             F.col("a.page_id").alias("page_id"), F.col("b.next_id").alias("next_id")
         )
-        jumps.append(doubled.checkpoint())
+        jumps.append(materialize(doubled, "chain-jumps"))
     reached = starts.select("crawl_id", "page_id", F.lit(0).cast("bigint").alias("step"))
     for k in range(len(jumps) - 1, -1, -1):
         moved = reached.join(jumps[k], "page_id").select(
             "crawl_id", F.col("next_id").alias("page_id"), (F.col("step") + F.lit(1 << k)).alias("step")
         )
         reached = reached.unionByName(moved).groupBy("crawl_id", "page_id").agg(F.min("step").alias("step"))
-        reached = reached.checkpoint()
+        reached = materialize(reached, "chain-steps")
     chain = reached.join(valid.select("page_id", "edges"), "page_id")
     last = chain.groupBy("crawl_id").agg(F.max("step").alias("last_step"))
     return chain.join(last, "crawl_id").select(

@@ -30,6 +30,7 @@ from pyspark.sql.types import IntegerType
 
 from courselake.functions.names import clean_name, match_key
 from courselake.functions.shipping import ship_by_value
+from courselake.session import materialize
 
 ship_by_value(__name__)
 
@@ -149,14 +150,18 @@ def teacher_matches(cleaned: DataFrame, variants: DataFrame, roster: DataFrame,
     ``cutoff``; else ('', 0). An empty full name gives ('', 0).
     """
     block_by = list(block_by)
-    exact = teacher_matches_exact(variants, roster)
+    variants = materialize(variants.select("id", *block_by, "variant_position", "variant"), "variants")
+    roster = materialize(roster.select(*block_by, "roster_name"), "roster")
+    exact = materialize(teacher_matches_exact(variants, roster), "exact-matches")
     pending = variants.join(exact.select("id"), "id", "left_anti")
     tkeys = pending.select("id", *block_by, match_key(F.col("variant")).alias("tkey")).where(F.col("tkey") != "")
     rkeys = roster.select(*block_by, "roster_name", match_key(F.col("roster_name")).alias("rkey")).where(
         F.col("rkey") != ""
     )
     representatives = rkeys.groupBy(*block_by, "rkey").agg(F.min("roster_name").alias("roster_name"))
-    pairs = fuzzy_pairs(tkeys.select(*block_by, "tkey"), rkeys.select(*block_by, "rkey"), cutoff, block_by)
+    pairs = materialize(
+        fuzzy_pairs(tkeys.select(*block_by, "tkey"), rkeys.select(*block_by, "rkey"), cutoff, block_by), "pairs"
+    )
     named = pairs.join(representatives, [*block_by, "rkey"])
     per_teacher = tkeys.select("id", *block_by, "tkey").distinct().join(named, [*block_by, "tkey"])
     best = per_teacher.groupBy("id").agg(F.min(F.struct((-F.col("score")).alias("neg"), "roster_name")).alias("b"))

@@ -53,3 +53,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once to a new folder of the shared folder and return it read back.
+
+    This cuts the lineage (so a lost executor never forces a recomputation from the
+    raw feeds) and lets a result that is used several times be computed once.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courselake import schemas
 from courselake.operators.catalog import SECTION_COLUMNS, catalog_sections
 from courselake.sources.catalog import REQUEST_KEY, latest_usable_packages
+from courselake.session import materialize
 from courselake.streaming.merge import _exists, read_keyed, replace_keys
 
 SECTIONS = "sections"
@@ -38,7 +39,7 @@ def upsert_sections(spark: SparkSession, store_dir: str, responses: DataFrame, c
         ).drop("stored")
     else:
         newer = latest
-    newer = newer.checkpoint()
+    newer = materialize(newer, "section-batch")
     packages = newer.select(
         *REQUEST_KEY, "response_id",
         F.posexplode(F.from_json("body", schemas.PACKAGE_ARRAY)).alias("position", "pkg"),

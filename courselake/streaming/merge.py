@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.session import shared_dir
+from courselake.session import materialize
 
 BUCKET = "_bucket"
 LIVE = "_live"
@@ -46,7 +46,6 @@ def replace_keys(updates: DataFrame, table_dir: str, keys: list[str], cleared_ke
     Other keys keep their rows.
     """
     spark = updates.sparkSession
-    shared_dir(spark)
     affected = (updates if cleared_keys is None else cleared_keys).select(*keys).distinct()
     affected = affected.withColumn(BUCKET, bucket_of(keys, buckets))
     tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn(LIVE, F.lit(True))
@@ -64,7 +63,7 @@ def replace_keys(updates: DataFrame, table_dir: str, keys: list[str], cleared_ke
         F.lit(False).alias(LIVE),
     )
     # Materialized first, because the buckets being rewritten are also being read.
-    merged = rows.unionByName(placeholders).checkpoint()
+    merged = materialize(rows.unionByName(placeholders), "merge")
     (
         merged.repartition(BUCKET)
         .write.mode("overwrite")
