@@ -10,7 +10,7 @@ rename the switch is a single small-object write.)
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ def replace_table(df: DataFrame, table_dir: str, run_ts: datetime | None = None,
         out = out.withColumn(created_at_col, F.lit(run_ts).cast("timestamp"))
     if cluster_by:
         out = out.sortWithinPartitions(*cluster_by)
-    version = f"v-{datetime.utcnow().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    version = f"v-{datetime.now(UTC).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     out.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
     _write_pointer(spark, table_dir, version)
     return version
