@@ -10,9 +10,9 @@ from courselake.sources import grades as src
 from courselake.sources.rejects import listing_page_rejects, report_rejects
 
 
-def _listing(spark, base_dir):
+def _first_listing(spark, base_dir):
     (pages,) = inputs(spark, base_dir, "grade_course_pages")
-    return src.grade_listing(pages)
+    return src.first_listing_per_course(src.grade_listing(pages, distinct_pages=False))
 
 
 def _reports(spark, base_dir):
@@ -22,8 +22,7 @@ def _reports(spark, base_dir):
 
 def build_course_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     """The course grade table computed from the landed grade feeds (not stored)."""
-    first = src.first_listing_per_course(_listing(spark, base_dir))
-    return ops.build_course_grades(first, _reports(spark, base_dir))
+    return ops.build_course_grades(_first_listing(spark, base_dir), _reports(spark, base_dir))
 
 
 def grade_listing(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +46,7 @@ def course_grades(spark: SparkSession, base_dir: str, out_dir: str | None = None
     out = output_dir(spark, out_dir, "course_grades")
     pages, responses = inputs(spark, base_dir, "grade_course_pages", "grade_report_responses")
     quarantine(listing_page_rejects(pages).unionByName(report_rejects(responses)), out)
-    first = src.first_listing_per_course(src.grade_listing(pages))
+    first = src.first_listing_per_course(src.grade_listing(pages, distinct_pages=False))
     return store(ops.build_course_grades(first, src.grade_reports(responses)), f"{out}/course_grades")
 
 
@@ -77,8 +76,7 @@ def gpa_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hardest_courses(spark: SparkSession, base_dir: str) -> DataFrame:
-    first = src.first_listing_per_course(_listing(spark, base_dir))
-    return ops.hardest_courses(ops.course_gpa(_reports(spark, base_dir)), first)
+    return ops.hardest_courses(ops.course_gpa(_reports(spark, base_dir)), _first_listing(spark, base_dir))
 
 
 def grade_trend_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,4 +89,4 @@ def subject_grade_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cross_listed_courses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.cross_listed_courses(src.first_listing_per_course(_listing(spark, base_dir)))
+    return ops.cross_listed_courses(_first_listing(spark, base_dir))

@@ -16,14 +16,18 @@ def valid_listing_page(body: F.Column) -> F.Column:
     return is_json_object(body) & member_is_array(body, "$.results")
 
 
-def grade_listing(pages: DataFrame) -> DataFrame:
+def grade_listing(pages: DataFrame, distinct_pages: bool = True) -> DataFrame:
     """One row per listed course entry of every valid landed listing page.
 
     A page landed twice (same page_id) counts once. Values are kept as given; the
-    subject abbreviations keep their order with null values dropped.
+    subject abbreviations keep their order with null values dropped. Steps that
+    only take a min or max per course can pass ``distinct_pages=False``: copies
+    of a page are identical, so they cannot change the result, and the shuffle of
+    whole page bodies is saved.
     """
+    landed = pages.dropDuplicates(["page_id"]) if distinct_pages else pages
     parsed = (
-        pages.dropDuplicates(["page_id"])
+        landed
         .where(valid_listing_page(F.col("body")))
         .select("page_id", "crawl_id", "page_no", F.from_json("body", schemas.LISTING_PAGE).alias("p"))
         .select("page_id", "crawl_id", "page_no", F.posexplode("p.results").alias("position", "r"))
