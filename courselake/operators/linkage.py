@@ -21,8 +21,6 @@ join groups. Survivors are scored by ``difflib`` in an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -237,10 +235,3 @@ def distinct_instructors_approx(instructors: DataFrame, rsd: float = 0.01) -> Da
     return instructors.groupBy("term", "subject_code").agg(
         F.approx_count_distinct("instructor_name", rsd).cast("bigint").alias("instructors")
     )
-
-
-def max_prefix_share(length: int, cutoff: int = 80) -> float:
-    """Fraction of a key's bigrams used for joining (for reporting blocking efficiency)."""
-    shortest = math.ceil(length * (2 * cutoff - 1) / (401 - 2 * cutoff))
-    overlap = math.ceil((length + shortest) * (6 * cutoff - 403) / 400) + 1
-    return max(length + 2 - overlap, 1) / (length + 1)

@@ -15,7 +15,7 @@ from courselake import schemas
 from courselake.operators.catalog import SECTION_COLUMNS, catalog_sections
 from courselake.sources.catalog import REQUEST_KEY, latest_usable_packages
 from courselake.session import materialize
-from courselake.streaming.merge import _exists, read_keyed, replace_keys
+from courselake.streaming.merge import table_exists, read_keyed, replace_keys
 
 SECTIONS = "sections"
 VERSIONS = "versions"
@@ -29,7 +29,7 @@ def upsert_sections(spark: SparkSession, store_dir: str, responses: DataFrame, c
     """Merge a batch of landed package responses into the store; returns the changed keys."""
     latest = latest_usable_packages(responses)
     versions_dir = f"{store_dir}/{VERSIONS}"
-    if _exists(spark, versions_dir):
+    if table_exists(spark, versions_dir):
         stored = read_keyed(spark, versions_dir).select(
             *REQUEST_KEY, F.struct("fetched_at", "response_id").alias("stored")
         )

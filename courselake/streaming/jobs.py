@@ -3,10 +3,12 @@
 Each job reads a stream of landed rows (any streaming DataFrame with the landed
 table's columns, e.g. a Parquet file stream of a landing folder), keeps its
 progress in ``checkpoint_dir`` so that it resumes after a stop without losing or
-repeating input, and upserts its result into a keyed table. Per-key state is
-Spark's own streaming aggregation state; the stored tables are merged batch by
-batch with :func:`courselake.streaming.merge.replace_keys`, which is idempotent,
-so a batch replayed after a failure changes nothing.
+repeating input, and upserts its result into a keyed table. Small per-key state
+(a maximum per key, a count per hour) is Spark's streaming state, best kept in the
+RocksDB state store; the sections job keeps its per-key versions in a stored table
+instead of the stream state. Stored tables are merged batch by batch with
+:func:`courselake.streaming.merge.replace_keys`, which is idempotent, so a batch
+replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courselake import schemas
 from courselake.functions.json import is_json_array
-from courselake.operators import catalog as catalog_ops
 from courselake.sources.catalog import REQUEST_KEY
 from courselake.sources.teachers import TEACHER_FIELDS, valid_teacher_page
-from courselake.streaming.merge import read_keyed, replace_keys
+from courselake.sinks.section_store import SECTIONS, VERSIONS, upsert_sections
+from courselake.streaming.merge import read_keyed, replace_keys, table_exists
 
 LATEST_PACKAGE_COLUMNS = REQUEST_KEY + ["response_id", "fetched_at", "packages"]
 STREAM_SECTION_COLUMNS = REQUEST_KEY + ["position", "section_id", "status", "capacity", "enrolled"]
@@ -63,23 +65,22 @@ def sections_stream(responses: DataFrame, courses: DataFrame, table_dir: str, ch
                     available_now: bool = True) -> StreamingQuery:
     """Keep the sections table current as package responses arrive.
 
-    The state holds each request key's latest usable response; every batch
-    replaces the packages of the keys whose latest response changed.
+    Each micro-batch is merged into a stored section store (sections plus, per
+    request key, the response they came from): a key's packages are replaced only
+    by a newer usable response. No per-key state is held by the stream itself, and
+    replaying a batch after a failure changes nothing.
     """
-    usable = responses.where(F.col("ok") & is_json_array(F.col("body")))
-    latest = usable.groupBy(*REQUEST_KEY).agg(F.max(F.struct("fetched_at", "response_id", "body")).alias("w"))
-    course_keys = courses.select("term", "course_id", "course_uuid")
+    spark = responses.sparkSession
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        changed = batch.select(*REQUEST_KEY, F.col("w.response_id").alias("response_id"), F.col("w.body").alias("body"))
-        packages = changed.select(
-            *REQUEST_KEY, "response_id",
-            F.posexplode(F.from_json("body", schemas.PACKAGE_ARRAY)).alias("position", "pkg"),
-        ).withColumn("position", F.col("position").cast("int"))
-        sections = catalog_ops.catalog_sections(packages, course_keys).select(*STREAM_SECTION_COLUMNS)
-        replace_keys(sections, table_dir, REQUEST_KEY, cleared_keys=changed)
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        upsert_sections(spark, table_dir, batch, courses)
 
-    return _start(latest, upsert, checkpoint_dir, "sections", available_now)
+    query = (
+        responses.writeStream.option("checkpointLocation", checkpoint_dir).queryName("sections").foreachBatch(merge)
+    )
+    if available_now:
+        query = query.trigger(availableNow=True)
+    return query.start()
 
 
 def hourly_rate_stream(responses: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -141,4 +142,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The keyed table a streaming job maintains at ``table_dir``."""
+    if table_exists(spark, f"{table_dir}/{VERSIONS}"):
+        return read_keyed(spark, f"{table_dir}/{SECTIONS}").select(*STREAM_SECTION_COLUMNS)
     return read_keyed(spark, table_dir)

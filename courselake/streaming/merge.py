@@ -18,7 +18,7 @@ BUCKET = "_bucket"
 LIVE = "_live"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     """True once a keyed table has been written at ``path`` (it then has bucket folders)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,7 +50,7 @@ def replace_keys(updates: DataFrame, table_dir: str, keys: list[str], cleared_ke
     affected = affected.withColumn(BUCKET, bucket_of(keys, buckets))
     tagged = updates.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn(LIVE, F.lit(True))
     touched = affected.select(BUCKET).unionByName(tagged.select(BUCKET)).distinct()
-    if _exists(spark, table_dir):
+    if table_exists(spark, table_dir):
         current = spark.read.parquet(table_dir).where(F.col(LIVE)).join(touched, BUCKET, "left_semi")
         kept = current.join(affected.select(*keys), keys, "left_anti")
         rows = kept.unionByName(tagged)
