@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.keys import stable_uuid
+from courselake.functions.names import strip_space
 from courselake.functions.times import WEEKDAYS, clock_label
 
 REQUEST_KEY = ["term", "subject_code", "course_id"]
@@ -144,7 +145,7 @@ def section_instructors(packages: DataFrame) -> DataFrame:
         F.col("pkg.enrollmentClassNumber").alias("section_id"),
         F.posexplode(instructors).alias("instructor_position", "i"),
     )
-    name = F.trim(
+    name = strip_space(
         F.concat(
             F.coalesce(F.col("i.name.first"), F.lit("")), F.lit(" "), F.coalesce(F.col("i.name.last"), F.lit(""))
         )
@@ -186,7 +187,7 @@ def section_meetings(packages: DataFrame, offset_hours: int = -6) -> DataFrame:
     room = F.nullif(m.getField("room"), F.lit(""))
     location = F.when(
         building.isNotNull(),
-        F.trim(F.concat(F.coalesce(building.getField("buildingName"), F.lit("")), F.lit(" "),
+        strip_space(F.concat(F.coalesce(building.getField("buildingName"), F.lit("")), F.lit(" "),
                         F.coalesce(m.getField("room"), F.lit("")))),
     )
     days = m.getField("meetingDaysList")
