@@ -236,7 +236,8 @@ def offered_courses(courses: DataFrame, packages: DataFrame, term: str | None =
     selected = courses if term is None else courses.where(F.col("term") == term)
     if term is not None:
         offered = offered.where(F.col("term") == term)
-    return selected.select("term", "course_id", "subject_code").join(offered, REQUEST_KEY, "left_semi")
+    kept = selected.select("term", "course_id", "subject_code").join(offered, REQUEST_KEY, "left_semi")
+    return kept.select("term", "course_id", "subject_code")
 
 
 def first_catalog_hits(hit_rows: DataFrame, n: int = 50) -> DataFrame:
