@@ -115,15 +115,19 @@ def fuzzy_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int = 8
     """
     _check_cutoff(cutoff)
     block_by = list(block_by)
-    tk = _keyed(teacher_keys, "tkey", block_by)
-    rk = _keyed(roster_keys, "rkey", block_by)
+    # Both keyed tables feed the frequencies, the prefixes and the final bound
+    # checks; writing them once keeps the bigram arrays from being rebuilt per use.
+    tk = materialize(_keyed(teacher_keys, "tkey", block_by), "teacher-keys")
+    rk = materialize(_keyed(roster_keys, "rkey", block_by), "roster-keys")
     all_tokens = tk.select(*block_by, F.explode("tokens").alias("token")).unionByName(
         rk.select(*block_by, F.explode("tokens").alias("token"))
     )
     freq = all_tokens.groupBy(*block_by, "token").agg(F.count(F.lit(1)).alias("freq"))
     tp = _prefixes(tk, "tkey", freq, block_by, cutoff)
     rp = _prefixes(rk, "rkey", freq, block_by, cutoff)
-    candidates = tp.join(rp, [*block_by, "token"]).select(*block_by, "tkey", "rkey").distinct()
+    candidates = materialize(
+        tp.join(rp, [*block_by, "token"]).select(*block_by, "tkey", "rkey").distinct(), "candidates"
+    )
     full = candidates.join(tk, [*block_by, "tkey"]).withColumnRenamed("tokens", "ttokens").join(
         rk, [*block_by, "rkey"]
     )
