@@ -64,8 +64,10 @@ def replace_keys(updates: DataFrame, table_dir: str, keys: list[str], cleared_ke
     )
     # Materialized first, because the buckets being rewritten are also being read.
     merged = materialize(rows.unionByName(placeholders), "merge")
+    # Rebalancing clusters rows by bucket like a repartition would, but adaptive
+    # execution may split an oversized bucket over several tasks and files.
     (
-        merged.repartition(BUCKET)
+        merged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
