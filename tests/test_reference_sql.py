@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import courselake.plans
-from courselake.plans import catalog, grades, landing, teachers
+from courselake.plans import catalog, grades, landing, quality, teachers
 
 SQL_DIR = Path(courselake.plans.__file__).parent / "sql"
 
@@ -60,6 +60,7 @@ JOBS = {
     "offered_courses": catalog.offered_courses,
     "courses_with_grades": catalog.courses_with_grades,
     "instructor_load": catalog.instructor_load,
+    "record_violations": quality.record_violations,
     "standardize_departments": teachers.standardize_departments,
 }
 
