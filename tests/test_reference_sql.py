@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import courselake.plans
-from courselake.plans import catalog, grades, landing, quality, teachers
+from courselake.plans import catalog, grades, landing, quality, teachers, upkeep
 
 SQL_DIR = Path(courselake.plans.__file__).parent / "sql"
 
@@ -63,6 +63,8 @@ JOBS = {
     "courses_with_grades": catalog.courses_with_grades,
     "instructor_load": catalog.instructor_load,
     "record_violations": quality.record_violations,
+    "purge_old_responses": upkeep.purge_old_responses,
+    "load_course_grades_table": upkeep.load_course_grades_table,
     "standardize_departments": teachers.standardize_departments,
 }
 
