@@ -101,9 +101,15 @@ def insert_statements(df: DataFrame, table: str, batch_rows: int = 500) -> DataF
 
 
 def write_insert_dump(df: DataFrame, path: str, table: str, batch_rows: int = 500,
-                      primary_key: str | None = None, indexes: list[str] | tuple = ()) -> None:
-    """Write ``path/ddl`` (schema and indexes) and ``path/rows`` (INSERT part files)."""
+                      primary_key: str | None = None, indexes: list[str] | tuple = (),
+                      statements_per_file: int = 200) -> None:
+    """Write ``path/ddl`` (schema and indexes) and ``path/rows`` (INSERT part files).
+
+    A part file holds at most ``statements_per_file`` statements, so however large
+    the input partitions are, every file stays small enough to be read back whole.
+    """
     spark = df.sparkSession
     ddl = create_table_sql(table, df.schema, primary_key, indexes)
     spark.createDataFrame([(ddl,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/{DDL_DIR}")
-    insert_statements(df, table, batch_rows).write.mode("overwrite").text(f"{path}/{ROWS_DIR}")
+    statements = insert_statements(df, table, batch_rows)
+    statements.write.mode("overwrite").option("maxRecordsPerFile", statements_per_file).text(f"{path}/{ROWS_DIR}")

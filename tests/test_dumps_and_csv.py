@@ -60,6 +60,16 @@ def test_insert_dump_round_trip(spark, scratch):
     assert glob.glob(f"{scratch}/dump/ddl/part-*")
 
 
+def test_part_files_hold_a_bounded_number_of_statements(spark, scratch):
+    df = _awkward_rows(spark).coalesce(1)
+    write_insert_dump(df, f"{scratch}/dump", "teachers_cleaned", batch_rows=2, statements_per_file=2)
+    parts = [p for p in glob.glob(f"{scratch}/dump/{ROWS_DIR}/part-*") if not p.endswith(".crc")]
+    counts = [open(p).read().count("INSERT INTO") for p in parts]
+    assert len(parts) == 3 and max(counts) <= 2 and sum(counts) == 6
+    back = read_dump_files(spark, f"{scratch}/dump/{ROWS_DIR}", "teachers_cleaned", df.schema).select(*df.columns)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_statements_per_partition(spark):
     for n, want in [(0, 0), (500, 1), (501, 2)]:
         df = spark.range(n).select(F.col("id").cast("string").alias("id")).coalesce(1)
