@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from courselake.llm.archives import read_archives, write_archives
 from courselake.llm.contamination import benchmark_hits
 from courselake.llm.fingerprints import compare_with_edits
+from courselake.llm.near_duplicates import near_duplicates
 from courselake.llm.packing import pack_documents
 from courselake.llm.quality import ACCEPT_FROM, fit_quality, score_quality
+from courselake.llm.repeats import remove_repeats
 from courselake.llm.sharding import assign_shards
 from courselake.llm.token_files import read_token_files, write_token_files
 from courselake.llm.url_rules import judge_urls
@@ -79,3 +81,16 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint every document and a partly overwritten copy of it."""
     return compare_with_edits(load(spark, sf_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest document id."""
+    return near_duplicates(load(spark, sf_dir, "documents")).select(F.col("id").alias("doc_id"), "class_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without passages of 100 bytes that occurred earlier."""
+    docs = remove_repeats(load(spark, sf_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
