@@ -24,10 +24,10 @@ from courselake.session import materialize
 
 #: Bytes of an anchor.
 GRAM = 28
-#: Surroundings of one anchor compared together; those of more frequent anchors are dealt out by their content.
-GROUP_CONTEXTS = 50_000
+#: Places compared together at most; where more share a string, equal runs are found by grouping them.
+GROUP_PLACES = 4_000
 #: Bytes of surroundings a task compares at once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 19
 
 
 class Powers:
@@ -127,7 +127,7 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
         return
     reach = int(sizes.max())
     padded = np.concatenate([data, np.zeros(reach, np.uint8)])
-    text = np.stack([padded[start[kept] + i] for i in range(reach)], 1)
+    text = np.lib.stride_tricks.sliding_window_view(padded, reach)[start[kept]]
     left = base[of[kept] + 1] - start[kept]
     text[np.arange(reach) >= left[:, None]] = 0
     order = np.argsort(text.view(f"S{reach}").ravel(), kind="stable")
@@ -156,27 +156,41 @@ def common_prefix_intervals(common: list[int], least: int) -> Iterator[tuple[int
             stack.append((depth, first))
 
 
-def edge_repeats(texts: DataFrame, open_anchors: DataFrame, length: int) -> DataFrame:
-    """Repeated spans around anchors whose surroundings differ from place to place."""
-    reach = length - GRAM
-    wanted = open_anchors.groupBy("doc", "copy").agg(F.collect_list(F.struct("at", "gram", "contexts")).alias("anchors"))
+def surroundings(texts: DataFrame, open_anchors: DataFrame, length: int) -> DataFrame:
+    """The bytes around anchors, with a ``key`` that places with a common run share.
+
+    A run of ``length`` bytes reaches half of what it has besides the anchor beyond one of
+    its ends, at least. So each anchor gives two rows, keyed by the anchor with that many
+    bytes after it and before it, and holding the runs that include these.
+    """
+    half = (length - GRAM) // 2
+    wanted = open_anchors.groupBy("doc", "copy").agg(F.collect_list("at").alias("anchors"))
+    names = ["doc", "copy", "start", "common", "bytes"]
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                text = row["text"]
-                for anchor in row["anchors"]:
-                    start, end = max(0, anchor["at"] - reach), min(len(text), anchor["at"] + length)
-                    if anchor["contexts"] <= GROUP_CONTEXTS:
-                        rows.append((anchor["gram"], row["doc"], row["copy"], start, text[start:end]))
-                        continue
-                    for at in range(start, end - length + 1):  # equal runs still meet, as their bytes choose the group
-                        run = text[at:at + length]
-                        rows.append((anchor["gram"] ^ hash_run(run), row["doc"], row["copy"], at, run))
-            yield pa.RecordBatch.from_pylist([dict(zip(("key", "doc", "copy", "start", "bytes"), r, strict=True)) for r in rows], schema)
-
-    schema = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("copy", pa.int32()), ("start", pa.int64()), ("bytes", pa.binary())])
+            for doc, copy, text, anchors in zip(*(batch[name] for name in ("doc", "copy", "text", "anchors")), strict=True):
+                doc, copy, text = doc.as_py(), copy.as_py(), text.as_py()
+                for at in anchors.as_py():
+                    for first, last, start, end in ((at, at + GRAM + half, at - half, at + length),
+                                                    (at - half, at + GRAM, at + GRAM - length, at + GRAM + half)):
+                        start, end = max(0, start), min(len(text), end)
+                        if first >= 0 and last <= len(text) and end - start >= length:
+                            rows.append((doc, copy, start, text[first:last], text[start:end]))
+            columns = list(zip(*rows, strict=True)) or [()] * len(names)
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
+
+    taken = texts.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "anchors").mapInArrow(
+        take, "doc long, copy int, start long, common binary, bytes binary")
+    return taken.withColumn("key", F.xxhash64("common")).drop("common")
+
+
+def edge_repeats(texts: DataFrame, open_anchors: DataFrame, length: int) -> DataFrame:
+    """Repeated spans around anchors whose surroundings differ from place to place."""
+    around = surroundings(texts, open_anchors, length).withColumn("places", F.count("*").over(Window.partitionBy("key")))
+    around = materialize(around.where("places > 1"), "surroundings")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -190,30 +204,42 @@ def edge_repeats(texts: DataFrame, open_anchors: DataFrame, length: int) -> Data
         if rows:
             yield later_spans(rows, length)
 
-    around = texts.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "anchors").mapInArrow(
-        surroundings, "key long, doc long, copy int, start long, bytes binary")
-    return around.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, copy int, start long, end long")
-
-
-def hash_run(run: bytes) -> int:
-    """A few bits chosen by the bytes of a run, to split a very frequent anchor's group."""
-    return int.from_bytes(run[:3] + run[-3:], "little") * 2_654_435_761 % (1 << 40)
+    few = around.where(F.col("places") <= GROUP_PLACES).select("key", "doc", "copy", "start", "bytes")
+    spans = few.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, copy int, start long, end long")
+    runs = around.where(F.col("places") > GROUP_PLACES).select(
+        "doc", "copy", "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("skip"))
+    run = F.substring(F.col("bytes"), F.col("skip") + 1, F.lit(length))
+    runs = runs.select("doc", "copy", (F.col("start") + F.col("skip")).alias("start"), F.xxhash64(run).alias("a"),
+                       F.xxhash64(F.lit(1), run).alias("b"))
+    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("doc", "copy", "start"))
+    first = F.min(F.struct("doc", "copy", "start")).over(Window.partitionBy("a", "b"))
+    later = runs.withColumns({"place": place, "first": first}).where(
+        (F.col("place") > 1) & (F.struct("doc", "copy", "start") != F.col("first")))
+    return spans.unionByName(later.select("doc", "copy", "start", (F.col("start") + length).alias("end")))
 
 
 def later_spans(rows: list[tuple], length: int) -> pa.RecordBatch:
-    """Every occurrence of a repeat but the earliest, as a span of its document."""
+    """Every occurrence of a repeat but the earliest, as a span of its document.
+
+    Of several repeats that start at one place, the longest counts.
+    """
     rows.sort(key=lambda r: r[1:4])
     doc, copy, start = (np.array(part, np.int64) for part in list(zip(*rows, strict=True))[1:4])
-    spans = []
-    for depth, of, place in repeat_groups([r[4] for r in rows], length):
-        at = start[of] + place
-        first = np.lexsort((at, copy[of], doc[of]))[0]
-        later = (doc[of] != doc[of[first]]) | (copy[of] != copy[of[first]]) | (at != at[first])
-        spans.append(np.stack([doc[of], copy[of], at, at + depth])[:, later])
-    found = np.concatenate(spans, 1) if spans else np.zeros((4, 0), np.int64)
-    found = np.unique(found, axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1].astype(np.int32)), pa.array(found[2]), pa.array(found[3])],
-                                      ["doc", "copy", "start", "end"])
+    strings = [r[4] for r in rows]
+    text = np.cumsum(np.append(0, (np.diff(doc) != 0) | (np.diff(copy) != 0)))
+    longest = np.zeros((len(rows), max(map(len, strings))), np.int16)
+    for depth, of, place in repeat_groups(strings, length):
+        order = (text[of] << 40) + start[of] + place
+        later = order != order.min()
+        of, place = of[later], place[later]
+        longest[of, place] = np.maximum(longest[of, place], depth)
+    of, place = np.nonzero(longest)
+    # A span inside the one that starts a byte earlier adds nothing.
+    end = place + longest[of, place]
+    new = np.append(True, (np.diff(of) != 0) | (np.diff(place) != 1) | (np.diff(end) > 0)) if len(of) else np.zeros(0, bool)
+    of, place, end = of[new], place[new], end[new]
+    return pa.RecordBatch.from_arrays([pa.array(doc[of]), pa.array(copy[of].astype(np.int32)), pa.array(start[of] + place),
+                                       pa.array(start[of] + end)], ["doc", "copy", "start", "end"])
 
 
 def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -246,9 +272,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     together = Window.partitionBy("gram")
     found = anchor_table(texts, length).withColumns({
         "later": F.col("known") | (F.row_number().over(in_order) > 1),
-        "mixed": F.min("around").over(together) != F.max("around").over(together),
-        "contexts": F.count("*").over(together)})
-    found = materialize(found.where("later or mixed").select("doc", "copy", "at", "later", "gram", "contexts"), "anchors")
+        "mixed": F.min("around").over(together) != F.max("around").over(together)})
+    found = materialize(found.where("later or mixed").select("doc", "copy", "at", "later"), "anchors")
     inside = found.where("later").select("doc", "copy", F.greatest(F.col("at") - (length - GRAM), F.lit(0)).alias("start"),
                                          (F.col("at") + length).alias("end"))
     edges = edge_repeats(texts, found.where("not later"), length)
