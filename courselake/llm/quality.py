@@ -120,7 +120,7 @@ class AdditiveModel:
     def score(self, x: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each feature row."""
         b = self.binned(x)
-        total = self.base + sum(table[self.slots(b, term)] for term, table in self.tables.items())
+        total = np.full(len(b), self.base) + sum(table[self.slots(b, term)] for term, table in self.tables.items())
         return 1 / (1 + np.exp(-total))
 
 
