@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # the four ASCII information separators U+001C..U+001F.
 _WS = r"[\s\x{1C}-\x{1F}]"
 
-# Leading titles removed once from a name when a space follows, tried in this order.
-TITLE_PATTERN = r"(?i)^(Dr\.?|Professor|Prof\.?|Mr\.?|Ms\.?|Mrs\.?) +"
+# Titles dropped from the front of a name, in lower case.
+TITLES = ("dr", "dr.", "prof", "prof.", "mr", "mr.", "ms", "ms.", "mrs", "mrs.", "professor")
 
 
 def strip_space(text: Column) -> Column:
@@ -18,21 +18,22 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?U)^{_WS}+|{_WS}+$", "")
 
 
+def _one_space(text: Column) -> Column:
+    """White space of any kind as single spaces, none at the ends."""
+    return F.trim(F.regexp_replace(text, rf"(?U){_WS}+", " "))
+
+
 def clean_name(name: Column) -> Column:
-    """Clean a person name.
+    """A person's name without asides, title and final punctuation; null gives "".
 
-    null to ""; trim and collapse white space; replace parenthesized text (and the
-    spaces around it) by one space; strip one leading title; strip trailing periods
-    and commas; collapse and trim again. Case and accents are kept.
+    Text in parentheses is deleted, also inside a word. One title goes if a space follows
+    it, then periods and commas at the end. Case and accents are kept.
     """
-    s = F.coalesce(name, F.lit(""))
-    s = F.regexp_replace(s, rf"(?U)^{_WS}+|{_WS}+$", "")
-    s = F.regexp_replace(s, rf"(?U){_WS}+", " ")
-    s = F.regexp_replace(s, r" *\([^)]+\) *", " ")
-    s = F.regexp_replace(s, TITLE_PATTERN, "")
-    s = F.regexp_replace(s, r"[.,]+$", "")
-    s = F.regexp_replace(s, " +", " ")
-    return F.trim(s)
+    plain = F.regexp_replace(_one_space(F.coalesce(name, F.lit(""))), r"\([^()]+\)", "")
+    gap = F.instr(plain, " ")
+    titled = (gap > 0) & F.lower(F.substring_index(plain, " ", 1)).isin(*TITLES)
+    untitled = F.when(titled, F.substring(plain, gap + 1, F.length(plain))).otherwise(plain)
+    return _one_space(F.rtrim(untitled, F.lit(".,")))
 
 
 def full_name(first: Column, last: Column) -> Column:
@@ -44,7 +45,7 @@ def name_variants(name: Column) -> Column:
     """Distinct spellings of a name used for matching, in a fixed order.
 
     The name cleaned again; with two or more words also ``w1 wk`` and ``wk, w1``;
-    with three or more also ``w1 X. wk`` where X is the first character of w2.
+    with three or more also the first and last word around the initials of those between.
     An empty name has none.
     """
     cleaned = clean_name(name)
@@ -52,12 +53,12 @@ def name_variants(name: Column) -> Column:
     k = F.size(words)
     first = F.get(words, 0)
     last = F.get(words, k - 1)
-    second = F.get(words, 1)
+    initials = F.transform(F.slice(words, 2, F.greatest(k - 2, F.lit(0))), lambda w: F.concat(F.substring(w, 1, 1), F.lit(".")))
     variants = F.array(
         cleaned,
         F.when(k >= 2, F.concat_ws(" ", first, last)),
         F.when(k >= 2, F.concat(last, F.lit(", "), first)),
-        F.when(k >= 3, F.concat(first, F.lit(" "), F.substring(second, 1, 1), F.lit(". "), last)),
+        F.when(k >= 3, F.concat_ws(" ", first, F.array_join(initials, " "), last)),
     )
     return F.when(cleaned == "", F.array().cast("array<string>")).otherwise(
         F.array_distinct(F.array_compact(variants))

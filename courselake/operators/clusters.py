@@ -3,9 +3,7 @@
 Teachers link to their matched roster name, and teachers that share a full name
 link to each other. Instead of emitting every pair of a shared name (quadratic in
 the group), each teacher links to one hidden node per full name, which gives the
-same components. Components are found by min-label propagation: each round is a
-join and a grouped min, and the labels are checkpointed to the shared folder to
-cut the lineage.
+same components.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.session import materialize
+from courselake.operators.components import component_labels
 
 TEACHER, ROSTER, NAME = "teacher", "roster", "name"
 
@@ -23,49 +21,14 @@ def _node(kind: str, value) -> F.Column:
 
 
 def identity_edges(matches: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Undirected edges (both directions) between (kind, node) structs."""
+    """Links ``v``, ``u`` between (kind, node) structs."""
     to_roster = matches.where(F.col("best_course_match") != "").select(
-        _node(TEACHER, F.col("id")).alias("src"), _node(ROSTER, F.col("best_course_match")).alias("dst")
+        _node(TEACHER, F.col("id")).alias("v"), _node(ROSTER, F.col("best_course_match")).alias("u")
     )
     to_name = cleaned.where(F.col("full_name") != "").select(
-        _node(TEACHER, F.col("id")).alias("src"), _node(NAME, F.col("full_name")).alias("dst")
+        _node(TEACHER, F.col("id")).alias("v"), _node(NAME, F.col("full_name")).alias("u")
     )
-    one_way = to_roster.unionByName(to_name)
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest teacher id of its component.
-
-    Only teacher nodes carry an initial label; others start unlabeled. Stops when a
-    round changes no label.
-    """
-    spark = edges.sparkSession
-    edges = materialize(edges, "identity-edges")
-    nodes = edges.select(F.col("src").alias("v")).distinct()
-    labels = nodes.select(
-        "v", F.when(F.col("v.kind") == TEACHER, F.col("v.node")).alias("label")
-    )
-    labels = materialize(labels, "labels")
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("v", "src"), "src").where(F.col("label").isNotNull())
-        best = offered.groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
-        updated = labels.join(best, "v", "left").select(
-            "v",
-            F.when(F.col("label").isNull(), F.col("offer"))
-            .when(F.col("offer").isNull(), F.col("label"))
-            .otherwise(F.least("label", "offer"))
-            .alias("label"),
-            (F.col("offer").isNotNull() & (F.col("label").isNull() | (F.col("offer") < F.col("label")))).alias(
-                "changed"
-            ),
-        )
-        updated = materialize(updated, "labels")
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    return to_roster.unionByName(to_name)
 
 
 def instructor_identity_clusters(matches: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -74,9 +37,11 @@ def instructor_identity_clusters(matches: DataFrame, cleaned: DataFrame) -> Data
     Columns: node, kind ('teacher' or 'roster'), cluster (smallest teacher id of
     the component) and size (teachers and roster names in it).
     """
-    labels = connected_components(identity_edges(matches, cleaned))
-    visible = labels.where(F.col("v.kind") != NAME).select(
-        F.col("v.node").alias("node"), F.col("v.kind").alias("kind"), F.col("label").alias("cluster")
+    parts = component_labels(identity_edges(matches, cleaned))
+    teacher = F.when(F.col("v.kind") == TEACHER, F.col("v.node"))
+    names = parts.groupBy("label").agg(F.min(teacher).alias("cluster"))
+    visible = parts.where(F.col("v.kind") != NAME).join(names, "label").select(
+        F.col("v.node").alias("node"), F.col("v.kind").alias("kind"), "cluster"
     )
     sizes = visible.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return visible.join(sizes.where(F.col("size") >= 2), "cluster").select("node", "kind", "cluster", "size")

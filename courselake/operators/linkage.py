@@ -60,7 +60,7 @@ def gestalt_score(a: str, b: str) -> int:
 
     if not a or not b:
         return 0
-    matched = sum(block.size for block in SequenceMatcher(None, a, b).get_matching_blocks())
+    matched = sum(block.size for block in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks())
     return round(200 * matched / (len(a) + len(b)))
 
 
@@ -125,8 +125,10 @@ def fuzzy_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int = 8
     freq = all_tokens.groupBy(*block_by, "token").agg(F.count(F.lit(1)).alias("freq"))
     tp = _prefixes(tk, "tkey", freq, block_by, cutoff)
     rp = _prefixes(rk, "rkey", freq, block_by, cutoff)
+    lengths = F.length("tkey") + F.length("rkey")
+    near_length = F.least(F.length("tkey"), F.length("rkey")) * 400 >= lengths * (2 * cutoff - 1)
     candidates = materialize(
-        tp.join(rp, [*block_by, "token"]).select(*block_by, "tkey", "rkey").distinct(), "candidates"
+        tp.join(rp, [*block_by, "token"]).where(near_length).select(*block_by, "tkey", "rkey").distinct(), "candidates"
     )
     full = candidates.join(tk, [*block_by, "tkey"]).withColumnRenamed("tokens", "ttokens").join(
         rk, [*block_by, "rkey"]
@@ -135,8 +137,7 @@ def fuzzy_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int = 8
     total = la + lb
     shared = F.size(F.array_intersect("ttokens", "tokens"))
     survivors = full.where(
-        (F.least(la, lb) * 400 >= total * (2 * cutoff - 1))
-        & ((shared - 1) * 400 >= total * (6 * cutoff - 403))
+        ((shared - 1) * 400 >= total * (6 * cutoff - 403))
         & (F.levenshtein("tkey", "rkey") * 200 <= total * (201 - 2 * cutoff))
     )
     scored = survivors.select(*block_by, "tkey", "rkey", _gestalt_udf("tkey", "rkey").alias("score"))

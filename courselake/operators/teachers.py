@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.names import clean_name, full_name, name_variants
+from courselake.session import materialize
 
 PROFILE_COLUMNS = [
     "id", "legacy_id", "first_name", "last_name", "department",
@@ -97,22 +98,20 @@ def top_rated_teachers(teachers: DataFrame, min_rating: float = 4.0) -> DataFram
 def global_rank(df: DataFrame, order: list) -> DataFrame:
     """Add a 1-based ``rank`` column for a total order without a one-task window.
 
-    Rows are range-partitioned and sorted by ``order`` (which must be a total order,
-    so a retried task reproduces the same rows in the same places). Each row gets
-    its position inside its partition; per-partition sizes (one small row per
-    partition) give each partition's starting offset.
+    Rows are range-partitioned, sorted by ``order`` and written once with their place.
+    Sizes and ranks both come from that copy: Spark may choose other ranges each time it
+    evaluates a range partitioning.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    ranked = tagged.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn("rank", (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
-        "_mid", "_pid", "_local", "_offset"
-    )
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), "ranked")
+    part = F.shiftright("_place", 33)
+    starts = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    # One short row per partition.
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    starts = starts.select("_part", "_first", before.alias("_before"))
+    ranked = placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
+    rank = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return ranked.withColumn("rank", rank.cast("int")).drop("_place", "_part", "_first", "_before")
 
 
 def department_ratings(teachers: DataFrame) -> DataFrame:

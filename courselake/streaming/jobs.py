@@ -84,15 +84,13 @@ def sections_stream(responses: DataFrame, courses: DataFrame, table_dir: str, ch
 
 
 def hourly_rate_stream(responses: DataFrame, table_dir: str, checkpoint_dir: str,
-                       dedupe_delay: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Responses, failures and usable responses per hour of fetch time, updated as rows land.
 
-    A repeated landing of a response is an identical row (same arrival time), so
-    duplicates are dropped within a watermark on ``landed_at``; hour windows have no
-    watermark, so rows fetched long ago still update their hour when they land.
+    Responses count once, however late and in whatever order they land. There is no
+    watermark, which would drop late ones, so the state store keeps every response id.
     """
-    arrivals = responses.withColumn("_arrival", F.col("landed_at").cast("timestamp"))
-    deduped = arrivals.withWatermark("_arrival", dedupe_delay).dropDuplicatesWithinWatermark(["response_id"])
+    deduped = responses.dropDuplicates(["response_id"])
     counts = deduped.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(~F.col("ok")).alias("failed"),

@@ -1,8 +1,9 @@
 """Keyed tables stored as Parquet partitioned by a hash bucket of the key.
 
 A merge replaces every stored row of a set of keys. Only the buckets those keys
-hash to are read and rewritten (dynamic partition overwrite), so the cost of a
-merge follows the size of the batch, not of the table. A bucket left without rows
+hash to are read and rewritten (dynamic partition overwrite). A batch with fewer keys
+than there are buckets leaves the others untouched; a larger one costs about as much as
+writing the table. A bucket left without rows
 is rewritten with a single placeholder row (``_live`` false) that readers skip, so
 nothing is ever deleted outside a write.
 """

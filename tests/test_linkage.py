@@ -56,7 +56,7 @@ def _score(a, b):
     a, b = _key(a), _key(b)
     if not a or not b:
         return 0
-    m = sum(x.size for x in SequenceMatcher(None, a, b).get_matching_blocks())
+    m = sum(x.size for x in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks())
     return round(200 * m / (len(a) + len(b)))
 
 

@@ -20,6 +20,8 @@ CLEAN_CASES = [
     ("Professor Ann Lee", "Ann Lee"),
     (" Ann\tLee ", "Ann Lee"),
     ("Ann ()", "Ann ()"),
+    ("An(n)a", "Ana"),
+    ("Dr. (Ann) Roe", "Roe"),
 ]
 
 

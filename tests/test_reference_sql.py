@@ -45,11 +45,7 @@ JOBS = {
     "department_ratings": teachers.department_ratings,
     "enrollment_packages": catalog.enrollment_packages,
     "landing_rejects": landing.landing_rejects,
-    "teachers_cleaned": teachers.teachers_cleaned,
-    "teacher_name_variants": teachers.teacher_name_variants,
     "section_instructors": catalog.section_instructors,
-    "instructor_roster": teachers.instructor_roster,
-    "teacher_matches_exact": teachers.teacher_matches_exact,
     "meeting_labels": catalog.meeting_labels,
     "catalog_courses": catalog.catalog_courses,
     "catalog_sections": catalog.catalog_sections,
@@ -62,7 +58,6 @@ JOBS = {
     "offered_courses": catalog.offered_courses,
     "courses_with_grades": catalog.courses_with_grades,
     "instructor_load": catalog.instructor_load,
-    "record_violations": quality.record_violations,
     "purge_old_responses": upkeep.purge_old_responses,
     "load_course_grades_table": upkeep.load_course_grades_table,
     "standardize_departments": teachers.standardize_departments,
