@@ -31,6 +31,8 @@ FREQUENCY_SLOTS = 1 << 18
 WEIGHT_POWER = 0.05
 #: Texts of a bucket that all others in it are compared with, those with most company first.
 PIVOTS = 8
+#: Texts of each side that are compared in one go where larger buckets are searched for open links.
+BLOCK = 512
 #: Share of common samples below which a pair is no candidate, over four standard errors under 0.8.
 LEAST_AGREEMENT = 0.55
 _POOL = 1 << 13
@@ -113,18 +115,25 @@ def signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
     return docs.select("id", "node", "text").mapInArrow(sign, "id long, node binary, samples binary, bands array<long>")
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs ``v``, ``u`` of distinct texts that share a band and enough samples.
+def bucket_members(nodes: DataFrame) -> DataFrame:
+    """Every text (``node``) in every bucket (``key``) of two texts or more.
 
-    In a bucket of up to nine texts every pair is seen. In a larger one, all are paired
-    with the eight texts that share most buckets: the least changed copies of a group,
-    to which the others are closest.
+    ``count`` is the size of the bucket, ``company`` the size of all buckets of the text.
     """
     members = nodes.select("node", F.explode("bands").alias("key"))
     shared = members.groupBy("key").count().where("count > 1")
     members = members.join(shared, "key")
     company = members.groupBy("node").agg(F.sum("count").alias("company"))
-    members = materialize(members.join(company, "node").select("key", "node", "company"), "buckets")
+    return materialize(members.join(company, "node").select("key", "node", "count", "company"), "buckets")
+
+
+def candidate_pairs(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs ``v``, ``u`` of distinct texts that share a band and enough samples.
+
+    In a bucket of up to nine texts every pair is seen. In a larger one, all are paired
+    with the eight texts that share most buckets: the least changed copies of a group,
+    to which the others are closest. ``open_pairs`` finds what this leaves open.
+    """
     by_company = Window.partitionBy("key").orderBy(F.desc("company"), "node")
     pivots = members.withColumn("place", F.row_number().over(by_company)).where(F.col("place") <= PIVOTS)
     pairs = members.select("key", F.col("node").alias("v")).join(pivots.select("key", F.col("node").alias("u")), "key")
@@ -142,6 +151,46 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return pairs.where(agreement("sv", "su") >= LEAST_AGREEMENT).select("v", "u")
 
 
+def open_pairs(nodes: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of larger buckets that share enough samples but are in different classes so far.
+
+    ``labels`` holds the class (``label``) of every text ``node`` that has links. Within a
+    class no further link matters, so only texts outside the largest class of a bucket are
+    compared with the whole bucket. Both sides are dealt into blocks, and a task compares
+    one block of each.
+    """
+    large = members.where(F.col("count") > PIVOTS + 1).select("key", "node").join(labels, "node", "left")
+    large = large.withColumn("label", F.coalesce("label", "node"))
+    classes = large.groupBy("key", "label").count().groupBy("key").agg(
+        F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("size"))
+    classes = classes.where(F.col("size") > F.col("main.count")).select(
+        "key", F.col("main.label").alias("main"), F.ceil(F.col("size") / BLOCK).alias("blocks"),
+        F.ceil((F.col("size") - F.col("main.count")) / BLOCK).alias("other_blocks"))
+    found = materialize(large.join(classes, "key").join(nodes.select("node", "samples"), "node"), "open")
+
+    row, place = ["node", "label", "samples"], F.xxhash64("node")
+    whole = found.select("key", F.pmod(place, "blocks").alias("block"), F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias("other"),
+                         F.lit(False).alias("outside"), *row)
+    others = found.where("label != main").select("key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                                                 F.pmod(place, "other_blocks").alias("other"), F.lit(True).alias("outside"), *row)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        one, two = (part.reset_index(drop=True) for part in (rows[rows["outside"]], rows[~rows["outside"]]))
+        if one.empty or two.empty:
+            return pd.DataFrame({"v": [], "u": []}, dtype=object)
+        x, y = (np.frombuffer(b"".join(part["samples"]), "<u2").reshape(len(part), -1) for part in (one, two))
+        common = np.zeros((len(x), len(y)), np.int16)
+        for i in range(x.shape[1]):
+            common += x[:, i, None] == y[None, :, i]
+        class_ids = pd.factorize(pd.concat([one["label"], two["label"]]))[0]
+        apart = class_ids[:len(x), None] != class_ids[None, len(x):]
+        i, j = np.nonzero((common >= LEAST_AGREEMENT * x.shape[1]) & apart)
+        return pd.DataFrame({"v": one["node"].to_numpy()[i], "u": two["node"].to_numpy()[j]})
+
+    pairs = whole.unionByName(others).groupBy("key", "block", "other").applyInPandas(compare, "v binary, u binary")
+    return pairs.select(F.greatest("v", "u").alias("v"), F.least("v", "u").alias("u")).distinct()
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
     """Those of ``pairs`` whose weighted Jaccard similarity is ``threshold`` or more."""
     @F.pandas_udf("double")
@@ -172,11 +221,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     signed = materialize(signatures(rows, rarity), "signatures")
     nodes = materialize(signed.groupBy("node").agg(F.min("id").alias("id"), F.first("samples").alias("samples"),
                                                    F.first("bands").alias("bands")).where(F.size("bands") > 0), "texts")
-    pairs = materialize(candidate_pairs(nodes), "pairs")
-    wanted = pairs.select("v").union(pairs.select("u")).distinct().withColumnRenamed("v", "node")
-    wanted = materialize(nodes.select("node", "id").join(wanted, "node"), "wanted")
-    texts = rows.join(wanted, (rows.node == wanted.node) & rows.id.eqNullSafe(wanted.id), "left_semi").select("node", "text")
-    labels = component_labels(similar_pairs(pairs, texts, rarity, threshold)).select(F.col("v").alias("node"), "label")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select("v").union(pairs.select("u")).distinct().withColumnRenamed("v", "node")
+        wanted = materialize(nodes.select("node", "id").join(wanted, "node"), "wanted")
+        texts = rows.join(wanted, (rows.node == wanted.node) & rows.id.eqNullSafe(wanted.id), "left_semi").select("node", "text")
+        return similar_pairs(pairs, texts, rarity, threshold)
+
+    members = bucket_members(nodes)
+    labels = component_labels(links(materialize(candidate_pairs(nodes, members), "pairs"))).toDF("node", "label")
+    left_open = materialize(open_pairs(nodes, members, labels), "open-pairs")
+    if not left_open.isEmpty():
+        labels = component_labels(labels.toDF("v", "u").unionByName(links(left_open))).toDF("node", "label")
     classed = signed.select("id", "node").join(labels, "node", "left").select("id", "node", F.coalesce("label", "node").alias("class"))
     return classed.join(classed.groupBy("class").agg(F.min("id").alias("class_id")), "class")
 

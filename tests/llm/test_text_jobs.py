@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from courselake.llm.archives import CaptureIndex, read_archives, write_archives
 from courselake.llm.contamination import benchmark_hits
 from courselake.llm.fingerprints import compare_with_edits
-from courselake.llm.near_duplicates import keep_one_per_class, near_duplicates
+from courselake.llm.near_duplicates import keep_one_per_class, near_duplicates, open_pairs
 from courselake.llm.packing import pack_documents, place_pieces
 from courselake.llm.quality import FEATURES, AdditiveModel, fit_quality, score_quality
 from courselake.llm.repeats import remove_repeats
@@ -116,6 +116,20 @@ def test_near_duplicate_classes(odd_docs):
     assert kept.where("doc_id in (1, 2, 3)").count() == 1 and kept.where("doc_id in (4, 5)").count() == 1
 
 
+def test_large_buckets_leave_no_pair_open(spark, monkeypatch):
+    """Forty texts share a bucket; thirty are one class, and alike texts outside it must still meet."""
+    monkeypatch.setattr("courselake.llm.near_duplicates.BLOCK", 4)
+    draw = np.random.default_rng(3)
+    samples = [draw.integers(0, 60_000, 48).astype("<u2") for _ in range(40)]
+    samples[35], samples[5] = samples[31], samples[39]
+    name = [bytes([i]) for i in range(40)]
+    nodes = spark.createDataFrame([(name[i], samples[i].tobytes()) for i in range(40)], "node binary, samples binary")
+    members = spark.createDataFrame([(7, n, 40) for n in name], "key long, node binary, count long")
+    labels = spark.createDataFrame([(name[i], name[0]) for i in range(30)], "node binary, label binary")
+    found = {(r.v[0], r.u[0]) for r in open_pairs(nodes, members, labels).collect()}
+    assert found == {(35, 31), (39, 5)}
+
+
 def test_fingerprints(odd_docs):
     rows = compare_with_edits(odd_docs).collect()
     by_id = {r.doc_id: r for r in rows}
