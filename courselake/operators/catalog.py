@@ -106,13 +106,17 @@ SECTION_COLUMNS = [
 ]
 
 
-def flatten_sections(packages: DataFrame) -> DataFrame:
-    """One row per package with defaults applied and the binding component's enrollment."""
+def flatten_sections(packages: DataFrame, *keep: str) -> DataFrame:
+    """One row per package with defaults applied and the binding component's enrollment.
+
+    Columns of ``packages`` named in ``keep`` stay.
+    """
     p = F.col("pkg")
     binding = binding_enrollment(p.getField("sections"))
     status = p.getField("packageEnrollmentStatus")
     return packages.select(
         *PACKAGE_KEY,
+        *keep,
         p.getField("enrollmentClassNumber").alias("section_id"),
         p.getField("catalogNumber").alias("catalog_number"),
         _default_text(status.getField("status")).alias("status"),
@@ -252,6 +256,19 @@ def first_catalog_hits(hit_rows: DataFrame, n: int = 50) -> DataFrame:
     return pre.where(F.col("rank") <= n).select("term", F.col("rank").cast("int"), "course_id")
 
 
+def class_schedule(courses: DataFrame, sections: DataFrame, instructors: DataFrame, meetings: DataFrame) -> DataFrame:
+    """One row per section with its course's names, its instructors and its meetings, both in order."""
+    names = instructors.groupBy(*PACKAGE_KEY).agg(F.array_sort(F.collect_list(F.struct("instructor_position", "instructor_name"))).alias("i"))
+    times = meetings.groupBy(*PACKAGE_KEY).agg(F.array_sort(F.collect_list(F.struct(
+        "component", "meeting_type", "meeting_days", "start_time", "end_time", "location"))).alias("meetings"))
+    titles = courses.select("term", "course_id", "full_course_designation", "course_title")
+    joined = sections.join(titles, ["term", "course_id"], "left").join(names, PACKAGE_KEY, "left").join(times, PACKAGE_KEY, "left")
+    return joined.select(
+        *PACKAGE_KEY, "section_id", "full_course_designation", "course_title", "status", "available_seats", "capacity", "enrolled",
+        F.coalesce("i.instructor_name", F.array().cast("array<string>")).alias("instructors"),
+        F.coalesce("meetings", F.array().cast(times.schema["meetings"].dataType)).alias("meetings"))
+
+
 def courses_with_grades(courses: DataFrame, course_grades: DataFrame) -> DataFrame:
     """Catalog courses with the grade statistics of the same full designation."""
     per_name = course_grades.groupBy("course_name").agg(

@@ -8,6 +8,7 @@ from courselake.operators import catalog as ops
 from courselake.operators import schedule
 from courselake.plans.common import inputs, output_dir, quarantine, store
 from courselake.plans.grades import build_course_grades
+from courselake.session import materialize
 from courselake.sources import catalog as src
 from courselake.sources.rejects import package_rejects
 
@@ -74,6 +75,21 @@ def section_meetings(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return store(build_meetings(spark, base_dir), f"{out}/section_meetings")
 
 
+def build_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store all four catalog tables from one parse of the feeds; return the class schedule."""
+    out = output_dir(spark, out_dir, "build_catalog")
+    (responses,) = inputs(spark, base_dir, "package_responses")
+    quarantine(package_rejects(responses), out)
+    parsed = materialize(src.package_elements(responses), "packages")
+    courses = store(build_courses(spark, base_dir), f"{out}/courses")
+    return ops.class_schedule(
+        courses,
+        store(ops.catalog_sections(parsed, courses), f"{out}/sections"),
+        store(ops.section_instructors(parsed), f"{out}/section_instructors"),
+        store(ops.section_meetings(parsed), f"{out}/section_meetings"),
+    )
+
+
 def meeting_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.meeting_labels(packages(spark, base_dir))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -13,6 +15,7 @@ from courselake.plans import catalog as catalog_plans
 from courselake.plans import teachers as teacher_plans
 from courselake.plans.common import output_dir
 from courselake.plans.grades import build_course_grades
+from courselake.session import materialize
 from courselake.sinks.csv import COURSE_LAYOUT, SECTION_LAYOUT, TEACHER_LAYOUT, read_csv_table, write_csv_table
 from courselake.sinks.insert_dump import ROWS_DIR, write_insert_dump
 from courselake.sources.dumps import read_dump_files
@@ -106,6 +109,26 @@ def export_insert_dump(spark: SparkSession, base_dir: str, out_dir: str | None =
     return _report(parts)
 
 
+def export_catalog_dump(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the four catalog tables as SQL dump folders; return the rows read back, as text."""
+    out = output_dir(spark, out_dir, "export_catalog_dump")
+    parsed = materialize(catalog_plans.packages(spark, base_dir), "packages")
+    courses = catalog_plans.build_courses(spark, base_dir)
+    tables = {
+        "courses": (courses, 500, ["subject_code", "level"]),
+        "sections": (catalog_ops.catalog_sections(parsed, courses), 500, ["course_id", "subject_code", "status"]),
+        "section_instructors": (catalog_ops.section_instructors(parsed), 500, ["section_id", "instructor_name"]),
+        "section_meetings": (catalog_ops.section_meetings(parsed), 100, []),
+    }
+    parts = []
+    for name, (df, batch_rows, indexes) in tables.items():
+        write_insert_dump(df, f"{out}/{name}", name, batch_rows, indexes=indexes)
+        back = read_dump_files(spark, f"{out}/{name}/{ROWS_DIR}", name, df.schema)
+        values = [F.col(c).cast("string") for c in df.columns if c != "course_uuid"]
+        parts.append(back.select(F.lit(name).alias("table_name"), F.array(*values).alias("row_values")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dump_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                     batch_rows: int = 500) -> DataFrame:
     """Write the cleaned teachers as SQL insert files and load them back."""

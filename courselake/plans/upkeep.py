@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.maintenance import upkeep
+from courselake.operators import catalog as catalog_ops
+from courselake.plans import catalog as catalog_plans
+from courselake.plans import teachers as teacher_plans
 from courselake.plans.common import inputs, output_dir
 from courselake.plans.grades import build_course_grades
+from courselake.session import materialize
 from courselake.sinks.tables import read_table, replace_table
+from courselake.sources.catalog import package_elements
+from courselake.sources.rejects import landing_rejects
 from courselake.tables import load, table_path
 
 LOADED_GRADE_COLUMNS = ["course_uuid", "course_name", "cumulative_gpa", "median_grade"]
@@ -32,6 +39,36 @@ def load_course_grades_table(spark: SparkSession, base_dir: str, out_dir: str |
     return read_table(spark, table_dir)
 
 
+def full_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None, run_ts: datetime | None = None) -> DataFrame:
+    """Replace every output table by a fresh build stamped ``run_ts``; report the rows of each.
+
+    Without ``run_ts`` the stamp is the latest fetch time of the grade reports.
+    """
+    root = output_dir(spark, out_dir, "full_refresh")
+    pages, reports, packages, teacher_pages = inputs(
+        spark, base_dir, "grade_course_pages", "grade_report_responses", "package_responses", "teacher_pages")
+    if run_ts is None:
+        run_ts = reports.agg(F.max("fetched_at")).first()[0]
+    parsed = materialize(package_elements(packages), "packages")
+    courses = catalog_plans.build_courses(spark, base_dir)
+    matches = teacher_plans.build_matches(spark, base_dir).select("id", "best_course_match", "match_score")
+    tables = {
+        "course_grades": build_course_grades(spark, base_dir),
+        "courses": courses,
+        "sections": catalog_ops.catalog_sections(parsed, courses),
+        "section_instructors": catalog_ops.section_instructors(parsed),
+        "section_meetings": catalog_ops.section_meetings(parsed),
+        "teachers": teacher_plans.build_teachers(spark, base_dir),
+        "teachers_cleaned": teacher_plans.build_cleaned(spark, base_dir).join(matches, "id", "left"),
+        "rejects": landing_rejects(pages, reports, packages, teacher_pages),
+    }
+    counts = []
+    for name, df in tables.items():
+        replace_table(df, f"{root}/{name}", run_ts)
+        counts.append(read_table(spark, f"{root}/{name}").agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 BACKUP_TABLES = ("grade_report_responses", "package_responses", "teacher_pages")
 
 
