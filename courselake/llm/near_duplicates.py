@@ -32,7 +32,7 @@ WEIGHT_POWER = 0.05
 #: Texts of a bucket that all others in it are compared with, those with most company first.
 PIVOTS = 8
 #: Texts of each side that are compared in one go where larger buckets are searched for open links.
-BLOCK = 512
+BLOCK = 256
 #: Share of common samples below which a pair is no candidate, over four standard errors under 0.8.
 LEAST_AGREEMENT = 0.55
 _POOL = 1 << 13
@@ -132,7 +132,7 @@ def candidate_pairs(nodes: DataFrame, members: DataFrame) -> DataFrame:
 
     In a bucket of up to nine texts every pair is seen. In a larger one, all are paired
     with the eight texts that share most buckets: the least changed copies of a group,
-    to which the others are closest. ``open_pairs`` finds what this leaves open.
+    to which the others are closest. ``open_links`` finds what this leaves open.
     """
     by_company = Window.partitionBy("key").orderBy(F.desc("company"), "node")
     pivots = members.withColumn("place", F.row_number().over(by_company)).where(F.col("place") <= PIVOTS)
@@ -151,13 +151,12 @@ def candidate_pairs(nodes: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.where(agreement("sv", "su") >= LEAST_AGREEMENT).select("v", "u")
 
 
-def open_pairs(nodes: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of larger buckets that share enough samples but are in different classes so far.
+def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of larger buckets that hold more than one class so far.
 
-    ``labels`` holds the class (``label``) of every text ``node`` that has links. Within a
-    class no further link matters, so only texts outside the largest class of a bucket are
-    compared with the whole bucket. Both sides are dealt into blocks, and a task compares
-    one block of each.
+    ``labels`` has the class (``label``) of every text ``node`` with links. ``main`` is the
+    largest class of the bucket; ``blocks`` and ``other_blocks`` say into how many blocks the
+    whole bucket and the texts outside that class are dealt.
     """
     large = members.where(F.col("count") > PIVOTS + 1).select("key", "node").join(labels, "node", "left")
     large = large.withColumn("label", F.coalesce("label", "node"))
@@ -166,29 +165,55 @@ def open_pairs(nodes: DataFrame, members: DataFrame, labels: DataFrame) -> DataF
     classes = classes.where(F.col("size") > F.col("main.count")).select(
         "key", F.col("main.label").alias("main"), F.ceil(F.col("size") / BLOCK).alias("blocks"),
         F.ceil((F.col("size") - F.col("main.count")) / BLOCK).alias("other_blocks"))
-    found = materialize(large.join(classes, "key").join(nodes.select("node", "samples"), "node"), "open")
+    return materialize(large.join(classes, "key"), "open")
 
-    row, place = ["node", "label", "samples"], F.xxhash64("node")
+
+def open_links(found: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
+    """Links ``v``, ``u`` that join classes within the buckets of ``open_members``.
+
+    ``found`` also has the ``samples`` and ``text`` of each text. Texts outside the largest
+    class are compared with the whole bucket, one block of each side in a task. Within a
+    class no further link matters, so a task returns at most one link per class it joins.
+    """
+    row, place = ["node", "label", "samples", "text"], F.xxhash64("node")
     whole = found.select("key", F.pmod(place, "blocks").alias("block"), F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias("other"),
                          F.lit(False).alias("outside"), *row)
     others = found.where("label != main").select("key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                                                  F.pmod(place, "other_blocks").alias("other"), F.lit(True).alias("outside"), *row)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        one, two = (part.reset_index(drop=True) for part in (rows[rows["outside"]], rows[~rows["outside"]]))
-        if one.empty or two.empty:
-            return pd.DataFrame({"v": [], "u": []}, dtype=object)
-        x, y = (np.frombuffer(b"".join(part["samples"]), "<u2").reshape(len(part), -1) for part in (one, two))
-        common = np.zeros((len(x), len(y)), np.int16)
-        for i in range(x.shape[1]):
-            common += x[:, i, None] == y[None, :, i]
-        class_ids = pd.factorize(pd.concat([one["label"], two["label"]]))[0]
-        apart = class_ids[:len(x), None] != class_ids[None, len(x):]
-        i, j = np.nonzero((common >= LEAST_AGREEMENT * x.shape[1]) & apart)
-        return pd.DataFrame({"v": one["node"].to_numpy()[i], "u": two["node"].to_numpy()[j]})
-
-    pairs = whole.unionByName(others).groupBy("key", "block", "other").applyInPandas(compare, "v binary, u binary")
-    return pairs.select(F.greatest("v", "u").alias("v"), F.least("v", "u").alias("u")).distinct()
+        rows = rows.sort_values("outside", ascending=False, ignore_index=True)
+        samples = np.frombuffer(b"".join(rows["samples"]), "<u2").reshape(len(rows), -1)
+        classes, outside = pd.factorize(rows["label"])[0], int(rows["outside"].sum())
+        common = np.zeros((outside, len(rows) - outside), np.int16)
+        for column in samples.T:
+            common += column[:outside, None] == column[None, outside:]
+        apart = classes[:outside, None] != classes[None, outside:]
+        i, j = np.nonzero((common >= LEAST_AGREEMENT * samples.shape[1]) & apart)
+        order = np.argsort(-common[i, j], kind="stable")
+        i, j = i[order], j[order] + outside
+        used = np.union1d(i, j)
+        sets = {k: (x, set_weights(x, n, rarity.value)) for k, (x, n) in zip(used, shingle_sets(list(rows["text"][used])), strict=True)}
+        joined, links = {}, []
+        for a, b in zip(i, j, strict=True):
+            one, two = classes[a], classes[b]
+            while one in joined:
+                one = joined[one]
+            while two in joined:
+                two = joined[two]
+            if one != two and weighted_jaccard(*sets[a], *sets[b]) >= threshold:
+                joined[one] = two
+                links.append((rows["node"][a], rows["node"][b]))
+        return pd.DataFrame(links, columns=["v", "u"], dtype=object)
+
+    return whole.unionByName(others).groupBy("key", "block", "other").applyInPandas(compare, "v binary, u binary")
+
+
+def weighted_jaccard(x: np.ndarray, wx: np.ndarray, y: np.ndarray, wy: np.ndarray) -> float:
+    """Similarity of two sets of distinct shingles with their weights."""
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    common = np.minimum(wx[i], wy[j]).sum()
+    return common / (wx.sum() + wy.sum() - common)
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
@@ -197,10 +222,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast, thresho
     def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
         found = []
         for (x, nx), (y, ny) in zip(shingle_sets(list(a)), shingle_sets(list(b)), strict=True):
-            wx, wy = set_weights(x, nx, rarity.value), set_weights(y, ny, rarity.value)
-            _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-            common = np.minimum(wx[i], wy[j]).sum()
-            found.append(common / (wx.sum() + wy.sum() - common))
+            found.append(weighted_jaccard(x, set_weights(x, nx, rarity.value), y, set_weights(y, ny, rarity.value)))
         return pd.Series(found, dtype=float)
 
     both = pairs.join(texts.toDF("v", "tv"), "v").join(texts.toDF("u", "tu"), "u")
@@ -222,17 +244,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     nodes = materialize(signed.groupBy("node").agg(F.min("id").alias("id"), F.first("samples").alias("samples"),
                                                    F.first("bands").alias("bands")).where(F.size("bands") > 0), "texts")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select("v").union(pairs.select("u")).distinct().withColumnRenamed("v", "node")
-        wanted = materialize(nodes.select("node", "id").join(wanted, "node"), "wanted")
-        texts = rows.join(wanted, (rows.node == wanted.node) & rows.id.eqNullSafe(wanted.id), "left_semi").select("node", "text")
-        return similar_pairs(pairs, texts, rarity, threshold)
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        wanted = materialize(nodes.select("node", "id").join(wanted.distinct(), "node"), "wanted")
+        return rows.join(wanted, (rows.node == wanted.node) & rows.id.eqNullSafe(wanted.id), "left_semi").select("node", "text")
 
     members = bucket_members(nodes)
-    labels = component_labels(links(materialize(candidate_pairs(nodes, members), "pairs"))).toDF("node", "label")
-    left_open = materialize(open_pairs(nodes, members, labels), "open-pairs")
+    pairs = materialize(candidate_pairs(nodes, members), "pairs")
+    links = similar_pairs(pairs, texts_of(pairs.select(F.col("v").alias("node")).union(pairs.select("u"))), rarity, threshold)
+    labels = component_labels(links).toDF("node", "label")
+    found = open_members(members, labels)
+    found = found.join(nodes.select("node", "samples"), "node").join(texts_of(found.select("node")), "node")
+    left_open = materialize(open_links(found, rarity, threshold), "open-links")
     if not left_open.isEmpty():
-        labels = component_labels(labels.toDF("v", "u").unionByName(links(left_open))).toDF("node", "label")
+        labels = component_labels(labels.toDF("v", "u").unionByName(left_open)).toDF("node", "label")
     classed = signed.select("id", "node").join(labels, "node", "left").select("id", "node", F.coalesce("label", "node").alias("class"))
     return classed.join(classed.groupBy("class").agg(F.min("id").alias("class_id")), "class")
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from courselake.llm.archives import CaptureIndex, read_archives, write_archives
 from courselake.llm.contamination import benchmark_hits
 from courselake.llm.fingerprints import compare_with_edits
-from courselake.llm.near_duplicates import keep_one_per_class, near_duplicates, open_pairs
+from courselake.llm.near_duplicates import FREQUENCY_SLOTS, keep_one_per_class, near_duplicates, open_links, open_members
 from courselake.llm.packing import pack_documents, place_pieces
 from courselake.llm.quality import FEATURES, AdditiveModel, fit_quality, score_quality
 from courselake.llm.repeats import remove_repeats
@@ -121,13 +121,17 @@ def test_large_buckets_leave_no_pair_open(spark, monkeypatch):
     monkeypatch.setattr("courselake.llm.near_duplicates.BLOCK", 4)
     draw = np.random.default_rng(3)
     samples = [draw.integers(0, 60_000, 48).astype("<u2") for _ in range(40)]
-    samples[35], samples[5] = samples[31], samples[39]
+    texts = [words(i, 60).encode() for i in range(40)]
+    for same, other in ((35, 31), (5, 39), (33, 34)):
+        samples[same] = samples[other]
+        texts[same] = texts[other] + b" end" if same != 33 else texts[same]
     name = [bytes([i]) for i in range(40)]
-    nodes = spark.createDataFrame([(name[i], samples[i].tobytes()) for i in range(40)], "node binary, samples binary")
+    nodes = spark.createDataFrame([(name[i], samples[i].tobytes(), texts[i]) for i in range(40)], "node binary, samples binary, text binary")
     members = spark.createDataFrame([(7, n, 40) for n in name], "key long, node binary, count long")
     labels = spark.createDataFrame([(name[i], name[0]) for i in range(30)], "node binary, label binary")
-    found = {(r.v[0], r.u[0]) for r in open_pairs(nodes, members, labels).collect()}
-    assert found == {(35, 31), (39, 5)}
+    rarity = spark.sparkContext.broadcast(np.ones(FREQUENCY_SLOTS))
+    found = open_links(open_members(members, labels).join(nodes, "node"), rarity, 0.8).collect()
+    assert {frozenset((r.v[0], r.u[0])) for r in found} == {frozenset((35, 31)), frozenset((39, 5))}
 
 
 def test_fingerprints(odd_docs):
