@@ -35,6 +35,8 @@ PIVOTS = 8
 BLOCK = 256
 #: Share of common samples below which a pair is no candidate, over four standard errors under 0.8.
 LEAST_AGREEMENT = 0.55
+#: Bits of the filter that spares unwanted texts the shuffle: 8 MB, whatever the corpus.
+FILTER_BITS = 1 << 26
 _POOL = 1 << 13
 
 
@@ -216,6 +218,20 @@ def weighted_jaccard(x: np.ndarray, wx: np.ndarray, y: np.ndarray, wy: np.ndarra
     return common / (wx.sum() + wy.sum() - common)
 
 
+def perhaps_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``node`` is not in ``wanted``; none that is gets lost.
+
+    Hashes of the wanted nodes are marked in a bitmap of fixed size, small enough to broadcast.
+    The more of it is marked, the more other rows stay, so an exact join must follow.
+    """
+    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    part, bit = F.shiftright(slot, 15), slot.bitwiseAND(F.lit((1 << 15) - 1))
+    marks = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return rows.join(F.broadcast(marks), part == F.col("_part")).where(marked).select(*rows.columns)
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
     """Those of ``pairs`` whose weighted Jaccard similarity is ``threshold`` or more."""
     @F.pandas_udf("double")
@@ -246,7 +262,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         wanted = materialize(nodes.select("node", "id").join(wanted.distinct(), "node"), "wanted")
-        return rows.join(wanted, (rows.node == wanted.node) & rows.id.eqNullSafe(wanted.id), "left_semi").select("node", "text")
+        likely = perhaps_wanted(rows, wanted)
+        # Spark would move a semi-join below the filter, and so shuffle all texts.
+        return likely.join(wanted, (likely.node == wanted.node) & likely.id.eqNullSafe(wanted.id)).select(likely.node, "text")
 
     members = bucket_members(nodes)
     pairs = materialize(candidate_pairs(nodes, members), "pairs")
