@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.shipping import ship_by_value
@@ -218,18 +218,23 @@ def weighted_jaccard(x: np.ndarray, wx: np.ndarray, y: np.ndarray, wy: np.ndarra
     return common / (wx.sum() + wy.sum() - common)
 
 
-def perhaps_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``node`` is not in ``wanted``; none that is gets lost.
+def mark_wanted(rows: DataFrame, wanted: DataFrame, node_col: str = "node") -> DataFrame:
+    """``rows`` with ``_marked``: false only where the node is not in ``wanted`` (column ``node``).
 
     Hashes of the wanted nodes are marked in a bitmap of fixed size, small enough to broadcast.
-    The more of it is marked, the more other rows stay, so an exact join must follow.
+    The fuller it is, the more other rows are marked too, so an exact join of those must follow.
     """
-    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
-    part, bit = F.shiftright(slot, 15), slot.bitwiseAND(F.lit((1 << 15) - 1))
+    def place(node: str) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(node), F.lit(FILTER_BITS))
+        return F.shiftright(slot, 15), slot.bitwiseAND(F.lit((1 << 15) - 1))
+
+    part, bit = place("node")
     marks = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
-    byte = F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
-    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
-    return rows.join(F.broadcast(marks), part == F.col("_part")).where(marked).select(*rows.columns)
+    part, bit = place(node_col)
+    byte = F.conv(F.hex(F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10)
+    marked = F.getbit(byte.cast("int"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    joined = rows.join(F.broadcast(marks), part == F.col("_part"), "left")
+    return joined.withColumn("_marked", F.coalesce(marked, F.lit(False))).drop("_part", "_marks")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
@@ -246,7 +251,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast, thresho
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The class of every document: ``id``, ``node`` (of its text), ``class`` and ``class_id``.
+    """The class of every document: ``id``, ``node`` (of its text), ``class``, ``class_id`` and ``class_size``.
 
     Documents are in one class if a chain of texts, each at least ``threshold`` similar to
     the next, joins them; equal texts always are. ``class_id`` is the smallest id in it, and
@@ -262,7 +267,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         wanted = materialize(nodes.select("node", "id").join(wanted.distinct(), "node"), "wanted")
-        likely = perhaps_wanted(rows, wanted)
+        likely = mark_wanted(rows, wanted).where("_marked")
         # Spark would move a semi-join below the filter, and so shuffle all texts.
         return likely.join(wanted, (likely.node == wanted.node) & likely.id.eqNullSafe(wanted.id)).select(likely.node, "text")
 
@@ -276,17 +281,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     if not left_open.isEmpty():
         labels = component_labels(labels.toDF("v", "u").unionByName(left_open)).toDF("node", "label")
     classed = signed.select("id", "node").join(labels, "node", "left").select("id", "node", F.coalesce("label", "node").alias("class"))
-    return classed.join(classed.groupBy("class").agg(F.min("id").alias("class_id")), "class")
+    return classed.join(classed.groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")), "class")
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of every near-duplicate class, that with the smallest id."""
-    classes = near_duplicates(docs, threshold, id_col, text_col)
-    kept = materialize(classes.groupBy("class").agg(F.min(F.struct("id", "node")).alias("kept")).select("kept.*"), "kept")
+    classes = materialize(near_duplicates(docs, threshold, id_col, text_col), "classes")
+    kept = classes.groupBy("class").agg(F.min(F.struct("id", "node")).alias("kept")).select(
+        F.col("kept.id").alias("_kept_id"), F.col("kept.node").alias("_kept_node"))
     node = F.unhex(F.md5(F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))))
-    marked = docs.withColumn("_node", node)
-    found = marked.join(kept, (marked["_node"] == kept.node) & marked[id_col].cast("long").eqNullSafe(kept.id), "left_semi")
-    return found.dropDuplicates(["_node"]).drop("_node")
+    marked = mark_wanted(docs.withColumn("_node", node), classes.where("class_size > 1").select("node"), "_node")
+    # Texts alone in their class stay where they are; only the others are shuffled.
+    one = marked.where("_marked").join(
+        kept, (F.col("_node") == F.col("_kept_node")) & F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id"))).dropDuplicates(["_node"])
+    return marked.where("not _marked").select(*docs.columns).union(one.select(*docs.columns))
 
 
 ship_by_value(__name__)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from courselake.llm.archives import CaptureIndex, read_archives, write_archives
 from courselake.llm.contamination import benchmark_hits
 from courselake.llm.fingerprints import compare_with_edits
-from courselake.llm.near_duplicates import FREQUENCY_SLOTS, keep_one_per_class, near_duplicates, open_links, open_members, perhaps_wanted
+from courselake.llm.near_duplicates import FREQUENCY_SLOTS, keep_one_per_class, mark_wanted, near_duplicates, open_links, open_members
 from courselake.llm.packing import pack_documents, place_pieces
 from courselake.llm.quality import FEATURES, AdditiveModel, fit_quality, score_quality
 from courselake.llm.repeats import remove_repeats
@@ -109,9 +109,9 @@ def test_repeats_equal_direct_search(odd_docs):
 def test_filter_keeps_every_wanted_text(spark):
     rows = spark.range(20_000).select("id", F.unhex(F.md5(F.col("id").cast("string"))).alias("node"))
     wanted = rows.where("id % 7 = 0")
-    kept = {r.id for r in perhaps_wanted(rows, wanted.select("node")).collect()}
+    kept = {r.id for r in mark_wanted(rows, wanted.select("node")).where("_marked").collect()}
     assert kept >= set(range(0, 20_000, 7)) and len(kept) < 3_000
-    assert perhaps_wanted(rows, wanted.limit(0)).isEmpty()
+    assert mark_wanted(rows, wanted.limit(0)).where("_marked").isEmpty()
 
 
 def test_near_duplicate_classes(odd_docs):
