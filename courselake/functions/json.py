@@ -25,10 +25,30 @@ def is_json_object(body: Column | str) -> Column:
 
 
 def member_is_array(body: Column | str, path: str) -> Column:
-    """True when the member at JSON ``path`` (e.g. ``$.results``) is an array."""
-    return F.json_array_length(F.get_json_object(_col(body), path)).isNotNull()
+    """True when the member at JSON ``path`` (e.g. ``$.results``) is an array, not text that looks like one."""
+    return _member_array(body, path).isNotNull()
 
 
 def member_array_length(body: Column | str, path: str) -> Column:
     """Number of elements of the array at ``path``; null when absent or not an array."""
-    return F.json_array_length(F.get_json_object(_col(body), path))
+    return F.array_size(_member_array(body, path))
+
+
+def is_json(body: Column | str) -> Column:
+    """True for every text that the tests above accept, and for other valid JSON values.
+
+    A repeated key is no fault: parsers of objects accept it too.
+    """
+    return is_json_object(body) | is_json_array(body) | F.try_parse_json(_col(body)).isNotNull()
+
+
+def _member_array(body: Column | str, path: str) -> Column:
+    """The array at ``path``, its elements as text; null for any other type."""
+    names = path.removeprefix("$.").split(".")
+    schema = "array<string>"
+    for name in reversed(names):
+        schema = f"struct<{name}: {schema}>"
+    member = F.from_json(_col(body), schema)
+    for name in names:
+        member = member.getField(name)
+    return member

@@ -41,13 +41,15 @@ def leading_integer(text: Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
-def catalog_courses(hit_rows: DataFrame) -> DataFrame:
+def catalog_courses(hit_rows: DataFrame, keep_null_ids: bool = False) -> DataFrame:
     """One course per (term, course_id): the first hit by (page_no, position), flattened.
 
     The key ``course_uuid`` is a hash of (term, subject_code, course_id), so it is the
-    same on every run.
+    same on every run. Hits without a course id are left out, or count as one course
+    per term with ``keep_null_ids``, for checks that report them.
     """
-    first = hit_rows.where(F.col("course_id").isNotNull()).groupBy("term", "course_id").agg(
+    hits = hit_rows if keep_null_ids else hit_rows.where(F.col("course_id").isNotNull())
+    first = hits.groupBy("term", "course_id").agg(
         F.min(F.struct("page_no", "position", "hit")).alias("f")
     )
     h = F.col("f.hit")

@@ -7,14 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselake.functions.json import is_json_array, is_json_object, member_is_array
+from courselake.functions.json import is_json, is_json_array, is_json_object, member_is_array
 from courselake.sources.teachers import EDGES_PATH, has_service_errors
 
 
-def _parsable(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
-
-
 def _reason(*checks: tuple[Column, str]) -> Column:
     expr = None
     for cond, label in checks:
@@ -35,7 +31,7 @@ def listing_page_rejects(pages: DataFrame) -> DataFrame:
     body = F.col("body")
     return _rejects(
         pages, "grade_course_pages", "page_id",
-        _reason((~_parsable(body), "not_json"),
+        _reason((~is_json(body), "not_json"),
                 (~(is_json_object(body) & member_is_array(body, "$.results")), "wrong_shape")),
     )
 
@@ -44,7 +40,7 @@ def report_rejects(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     return _rejects(
         responses, "grade_report_responses", "response_id",
-        _reason((~F.col("ok"), "failed"), (~_parsable(body), "not_json"), (~is_json_object(body), "wrong_shape")),
+        _reason((~F.col("ok"), "failed"), (~is_json(body), "not_json"), (~is_json_object(body), "wrong_shape")),
     )
 
 
@@ -52,7 +48,7 @@ def package_rejects(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     return _rejects(
         responses, "package_responses", "response_id",
-        _reason((~F.col("ok"), "failed"), (~_parsable(body), "not_json"), (~is_json_array(body), "wrong_shape")),
+        _reason((~F.col("ok"), "failed"), (~is_json(body), "not_json"), (~is_json_array(body), "wrong_shape")),
     )
 
 
@@ -60,7 +56,7 @@ def teacher_page_rejects(pages: DataFrame) -> DataFrame:
     body = F.col("body")
     return _rejects(
         pages, "teacher_pages", "page_id",
-        _reason((~_parsable(body), "not_json"),
+        _reason((~is_json(body), "not_json"),
                 (has_service_errors(body), "service_error"),
                 (~(is_json_object(body) & member_is_array(body, EDGES_PATH)), "wrong_shape")),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from courselake import schemas
 from courselake.functions.times import clock_label
 from courselake.operators import catalog as ops
+from courselake.operators.quality import COURSE_RULES, violations
 from courselake.sources import catalog as src
 
 RESP_DDL = ("response_id bigint, term string, subject_code string, course_id string, ok boolean, attempts int, "
@@ -112,6 +113,18 @@ def test_courses_and_breadths(spark):
     assert len({r.course_uuid for r in rows}) == 3
 
 
+def test_courses_without_id_can_be_kept_and_flagged(spark):
+    hit = {"subject": {"subjectCode": "100"}, "title": "Topics"}
+    hits = spark.createDataFrame(
+        [(1, "2262", 1, [{**hit, "courseId": "1"}, hit, hit])],
+        f"response_id bigint, term string, page_no int, hits array<{schemas.CATALOG_HIT.simpleString()}>",
+    )
+    rows = src.catalog_hit_rows(hits)
+    assert ops.catalog_courses(rows).count() == 1
+    courses = ops.catalog_courses(rows, keep_null_ids=True).select("term", "course_id", violations(COURSE_RULES).alias("v"))
+    assert {(r.course_id, tuple(r.v)) for r in courses.collect()} == {("1", ()), (None, ("course_id_required",))}
+
+
 def test_usable_response_choice(spark):
     from datetime import datetime
 
