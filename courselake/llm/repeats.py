@@ -243,13 +243,14 @@ def later_spans(rows: list[tuple], length: int) -> pa.RecordBatch:
 
 
 def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with ``doc``, ``copy`` and ``text`` bytes, where ``copy`` tells different texts of one id apart."""
+    """``docs`` with ``_doc``, ``_copy`` and ``_text`` bytes, where ``_copy`` tells different texts of one id apart.
+
+    It is 0 for ids that occur once, and counts from 1 for others.
+    """
     least = F.lit(-(2 ** 63)).cast("long")
     rows = docs.withColumns({"_doc": F.coalesce(F.col(id_col).cast("long"), least),
                              "_text": F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))})
-    hashed = rows.select("_doc", F.xxhash64("_text").alias("_hash")).groupBy("_doc").agg(
-        F.min("_hash").alias("_least"), F.max("_hash").alias("_most")).where("_least != _most")
-    several = materialize(hashed.select("_doc"), "repeated-ids")
+    several = materialize(rows.groupBy("_doc").count().where("count > 1").select("_doc"), "repeated-ids")
     texts = rows.join(several, "_doc", "left_semi").select("_doc", F.xxhash64("_text").alias("_hash")).distinct()
     number = F.row_number().over(Window.partitionBy("_doc").orderBy("_hash"))
     copies = materialize(texts.withColumn("_copy", number), "copies")
@@ -268,6 +269,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     """
     rows = numbered(docs.drop("spans", "kept"), id_col, text_col)
     texts = rows.select(F.col("_doc").alias("doc"), F.col("_copy").alias("copy"), F.col("_text").alias("text"))
+    # A row that repeats id and text is no earlier place; only ids that occur again need a shuffle to tell.
+    texts = texts.where("copy = 0").unionByName(texts.where("copy > 0").dropDuplicates(["doc", "copy"]))
     in_order = Window.partitionBy("gram", "around").orderBy("doc", "copy", "at")
     together = Window.partitionBy("gram")
     found = anchor_table(texts, length).withColumns({

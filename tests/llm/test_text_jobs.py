@@ -93,17 +93,20 @@ def test_overlap_equals_direct_search(spark, odd_docs):
 
 
 def test_repeats_equal_direct_search(odd_docs):
-    distinct = sorted({(r.doc_id if r.doc_id is not None else -1, r.text or "") for r in odd_docs.collect() if r.doc_id != 7})
-    got = {(r.doc_id if r.doc_id is not None else -1): bytes(r.kept) for r in remove_repeats(odd_docs.where("doc_id is null or doc_id != 7")).collect()}
-    seen = set()
-    for doc_id, text in distinct:
+    docs = odd_docs.unionByName(odd_docs.where("doc_id is null"))
+    order = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    rows = remove_repeats(docs).withColumn("order", order).collect()
+    assert len(rows) == docs.count()
+    seen, want = set(), {}
+    for key, text in sorted({(tuple(r.order), r.text or "") for r in rows}):
         data, gone = text.encode(), set()
         for at in range(len(data) - 99):
             if data[at:at + 100] in seen:
                 gone.update(range(at, at + 100))
             seen.add(data[at:at + 100])
-        assert got[doc_id] == bytes(b for i, b in enumerate(data) if i not in gone), doc_id
-    assert remove_repeats(odd_docs).count() == odd_docs.count()
+        want[key] = bytes(b for i, b in enumerate(data) if i not in gone)
+    for r in rows:
+        assert bytes(r.kept) == want[tuple(r.order)], r.doc_id
 
 
 def test_filter_keeps_every_wanted_text(spark):
