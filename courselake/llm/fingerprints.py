@@ -1,8 +1,9 @@
 """Document fingerprints from closed syncmers, in Spark's own functions only.
 
-A text is cut into short pieces that start anew at every word. A run of five pieces is
-an anchor if the smallest of its pairs of neighbouring pieces comes first or last. That
-depends on the run alone, so a passage has the same anchors wherever it stands.
+A text is cut into short pieces that start anew at every word, and at every character
+where no words are told apart. A run of five pieces is an anchor if the smallest of its
+pairs of neighbouring pieces comes first or last. That depends on the run alone, so a
+passage has the same anchors wherever it stands.
 """
 
 from __future__ import annotations
@@ -16,6 +17,14 @@ from courselake.session import materialize
 
 #: Smallest anchor hashes kept as the fingerprint; 64 estimate a likeness to within about 0.06.
 SKETCH_SIZE = 64
+#: Letters of a piece, and of the longest word that is cut into pieces end to end.
+PIECE, LONGEST_WORD = 4, 16
+#: A letter of a word. Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces and have none.
+LETTER = r"[^\s\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+#: Places in a word of at most ``LONGEST_WORD`` letters where a piece starts.
+IN_WORD = "|".join(rf"(?<=(?<!{LETTER}){LETTER}{{{i}}})(?!{LETTER}{{{LONGEST_WORD - i + 1}}})" for i in range(0, LONGEST_WORD, PIECE))
+#: A piece, as the first group. The next is looked for behind it in a word, else one character on.
+PIECES = rf"(?=(\S{{1,{PIECE}}}))(?:(?:{IN_WORD}){LETTER}{{1,{PIECE}}}|\S)"
 #: Span of ids whose documents are put in order together.
 NEIGHBOURS = 500
 
@@ -30,7 +39,7 @@ def anchors(text: Column) -> Column:
 
     Texts of fewer than five pieces have one anchor, the hash of all of it.
     """
-    pieces = F.regexp_extract_all(text, F.lit(r"\S{1,4}"), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(PIECES), F.lit(1))
     hashes = F.transform(pieces, lambda p: F.xxhash64(p))
     pairs = bind(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1))))
 

@@ -153,6 +153,16 @@ def test_fingerprints(odd_docs):
     assert by_id[10].near_edited > 0.5 > by_id[10].near_next
 
 
+@pytest.mark.parametrize("first", [0x4E00, 0x0E01, 0x61])
+def test_passages_without_spaces_at_any_offset(spark, first):
+    """Made-up runs of Chinese, Thai and Latin letters, moved by zero to three letters."""
+    draw = random.Random(first)
+    passage = "".join(chr(first + draw.randrange(26)) for _ in range(400))
+    rows = [(i, passage[:i] + passage) for i in range(4)]
+    found = compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert min(r.near_next for r in found) > 0.9
+
+
 def test_quality_model_learns_a_pair_of_features():
     x = np.random.default_rng(4).random((4000, len(FEATURES)))
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.5)).astype(float)
