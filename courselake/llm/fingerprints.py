@@ -3,7 +3,7 @@
 A text is cut into short pieces that start anew at every word, and at every character
 where no words are told apart. A run of five pieces is an anchor if the smallest of its
 pairs of neighbouring pieces comes first or last. That depends on the run alone, so a
-passage has the same anchors wherever it stands.
+passage has the same anchors, equally far apart, wherever it stands.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courselake.session import materialize
 
-#: Smallest anchor hashes kept as the fingerprint; 64 estimate a likeness to within about 0.06.
+#: Smallest anchor hashes kept as a short summary beside the fingerprint.
 SKETCH_SIZE = 64
 #: Letters of a piece, and of the longest word that is cut into pieces end to end.
 PIECE, LONGEST_WORD = 4, 16
@@ -56,25 +56,32 @@ def anchors(text: Column) -> Column:
     return bind(bind(pairs, chosen), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
 
 
-def sketch(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, ascending; equal texts have equal sketches."""
-    return F.slice(F.array_sort(F.array_distinct(anchors(text)["hash"])), 1, SKETCH_SIZE)
+def sketch_text(found: Column) -> Column:
+    """The smallest distinct hashes of some anchors, 16 hexadecimal digits for each."""
+    hashes = F.slice(F.array_sort(F.array_distinct(found["hash"])), 1, SKETCH_SIZE)
+    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
-def sketch_text(hashes: Column) -> Column:
-    """A sketch as text, 16 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+def links(found: Column) -> Column:
+    """Each anchor with the one after it and how far apart they are, as distinct hashes."""
+    def link(anchor: Column, i: Column) -> Column:
+        after = F.get(found, i + 1)
+        return F.xxhash64(anchor["hash"], after["hash"], after["at"] - anchor["at"])
+
+    return F.array_distinct(F.transform(found, link))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of anchors two texts have in common, from 0 to 1, estimated from their sketches."""
-    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_SIZE)
-    shared = bind(smallest, lambda s: F.size(F.array_intersect(F.array_intersect(s, a), b)) / F.size(s))
-    return bind(shared, lambda j: 2 * j / (1 + j))
+    """The share of links two texts have in common, from 0 to 1.
+
+    So anchors match by hash and by their place relative to each other; where in its
+    text a shared passage stands, and how long the texts are, makes no difference.
+    """
+    return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """``docs`` (``id``, ``text``) with ``sketch`` and ``next``, the text and sketch of the following one.
+    """``docs`` (``id``, ``text``) with ``next``, the text of the following one.
 
     The last document is followed by the first. Documents are ordered within spans of
     ids; only the first of each span is also sent to the span before.
@@ -87,9 +94,8 @@ def with_next(docs: DataFrame) -> DataFrame:
         Window.partitionBy())).alias("before")), "span-heads")
     order = Window.partitionBy("span").orderBy("id", F.xxhash64("text"))
     first = (spans.withColumn("head", F.coalesce("id", F.lit(-(2 ** 62)))).join(follow, "head")
-             .withColumn("sketch", sketch(F.col("text"))).groupBy("before").agg(F.min_by(F.struct("text", "sketch"), F.xxhash64("text")).alias("beyond"))
-             .withColumnRenamed("before", "span"))
-    within = spans.withColumn("sketch", sketch(F.col("text"))).withColumn("next", F.lead(F.struct("text", "sketch")).over(order))
+             .groupBy("before").agg(F.min_by("text", F.xxhash64("text")).alias("beyond")).withColumnRenamed("before", "span"))
+    within = spans.withColumn("next", F.lead("text").over(order))
     return within.join(first, "span").withColumn("next", F.coalesce("next", "beyond")).drop("beyond", "span")
 
 
@@ -97,18 +103,22 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Fingerprint every text and an edited copy of it, and say how alike they look.
 
     The copy's last quarter is replaced by as many characters from the start of the next
-    document, or all of it. Columns: the id, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` and ``near_next``. Null texts are empty; null ids
-    come first; rows that repeat an id follow each other. Other columns are ignored.
+    document, or all of it. Columns: the id, ``n_chars``, ``edited_sha256``; ``anchors`` and
+    ``edited_anchors``, all anchors with their places; ``fingerprint`` and
+    ``edited_fingerprint``, a short summary of them; ``near_edited`` and ``near_next``, from
+    all anchors. Null texts are empty; null ids come first; rows that repeat an id follow
+    each other. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = with_next(rows)
     length, quarter = F.length("text"), F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), length - quarter), F.substring(F.col("next.text"), F.lit(1), quarter))
-    own = F.col("sketch")
-    result = bind(edited, lambda e: bind(sketch(e), lambda s: F.struct(
-        F.sha2(e, 256).alias("sha"), sketch_text(s).alias("fingerprint"), likeness(own, s).alias("near"))))
-    return rows.withColumn("edited", result).select(
-        F.col("id").alias(id_col), length.cast("long").alias("n_chars"), F.col("edited.sha").alias("edited_sha256"),
-        sketch_text(own).alias("fingerprint"), F.col("edited.fingerprint").alias("edited_fingerprint"),
-        F.col("edited.near").alias("near_edited"), likeness(own, F.col("next.sketch")).alias("near_next"))
+    edited = F.concat(F.substring("text", F.lit(1), length - quarter), F.substring("next", F.lit(1), quarter))
+    rows = with_next(rows).select(
+        "id", length.cast("long").alias("n_chars"), anchors(F.col("text")).alias("own"), anchors(F.col("next")).alias("following"),
+        bind(edited, lambda e: F.struct(F.sha2(e, 256).alias("sha"), anchors(e).alias("anchors"))).alias("edited"))
+    rows = rows.withColumns({"links": links(F.col("own")), "edited_links": links(F.col("edited.anchors")), "next_links": links(F.col("following"))})
+    return rows.select(
+        F.col("id").alias(id_col), "n_chars", F.col("edited.sha").alias("edited_sha256"),
+        F.col("own").alias("anchors"), F.col("edited.anchors").alias("edited_anchors"),
+        sketch_text(F.col("own")).alias("fingerprint"), sketch_text(F.col("edited.anchors")).alias("edited_fingerprint"),
+        likeness(F.col("links"), F.col("edited_links")).alias("near_edited"),
+        likeness(F.col("links"), F.col("next_links")).alias("near_next"))

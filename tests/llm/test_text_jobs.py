@@ -153,6 +153,16 @@ def test_fingerprints(odd_docs):
     assert by_id[10].near_edited > 0.5 > by_id[10].near_next
 
 
+def test_long_texts_share_one_passage(spark):
+    passage = words(20, 60)
+    texts = [f"{words(21, 9_000)} {passage} {words(22, 500)}", f"{words(23, 300)} {passage} {words(24, 9_000)}"]
+    rows = compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(0.002 < r.near_next < 0.02 for r in rows)
+    shared = set.intersection(*({a.hash for a in r.anchors} for r in rows))
+    places = [[a.at for a in r.anchors if a.hash in shared] for r in rows]
+    assert len(shared) > 20 and len({a - b for a, b in zip(*places, strict=True)}) == 1
+
+
 @pytest.mark.parametrize("first", [0x4E00, 0x0E01, 0x61])
 def test_passages_without_spaces_at_any_offset(spark, first):
     """Made-up runs of Chinese, Thai and Latin letters, moved by zero to three letters."""
