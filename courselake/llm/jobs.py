@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from courselake.llm.archives import read_archives, write_archives
 from courselake.llm.contamination import benchmark_hits
 from courselake.llm.fingerprints import compare_with_edits
+from courselake.llm.lines import drop_common_lines, split_lines
 from courselake.llm.near_duplicates import near_duplicates
 from courselake.llm.packing import pack_documents
 from courselake.llm.quality import ACCEPT_FROM, fit_quality, score_quality
+from courselake.llm.ranking import rank_documents
 from courselake.llm.repeats import remove_repeats
 from courselake.llm.sharding import assign_shards
 from courselake.llm.token_files import read_token_files, write_token_files
 from courselake.llm.url_rules import judge_urls
+from courselake.llm.whitening import whiten
 from courselake.tables import load
 
 
@@ -94,3 +97,27 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return rank_documents(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
+
+
+def common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without lines that five or more documents have."""
+    docs = drop_common_lines(load(spark, sf_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.size(split_lines(F.col("text"))).cast("long").alias("n_lines"), "n_dropped",
+                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the eight largest principal components, each with variance 1.
+
+    ``deviation`` is null where it is too large for a 64-bit integer.
+    """
+    rows = whiten(load(spark, sf_dir, "embeddings").select("vec_id", "embedding"))
+    return rows.select("vec_id", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "explained", "identity_error",
+                       F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", "place").alias("explained"), "identity_error")
