@@ -4,25 +4,27 @@ Exact matches are an equi-join of name variants to roster names. Fuzzy matching
 scores ``round(200 M / T)`` where M is the number of characters matched by gestalt
 (Ratcliff-Obershelp) matching of two normalized keys and T their total length.
 
-No all-pairs comparison is made. Keys are blocked on numbered bigrams of the key
-padded at both ends. For a score of at least ``cutoff`` a pair needs
-M >= (2 cutoff - 1) T / 400, and from that (all checked in integers):
+No all-pairs comparison is made. Keys meet on pairs of bigrams that stand at about the
+same places in both (keys are padded at both ends first). For a score of at least
+``cutoff`` a pair of keys needs M >= (2 cutoff - 1) T / 400, and from that, in integers:
 
 * length:  400 * min(len_a, len_b) >= (2 cutoff - 1) * T
-* overlap: 400 * (shared bigrams - 1) >= (6 cutoff - 403) * T
+* places:  aligned characters are at most max(len_a, len_b) - M places apart
+* overlap: 400 * (aligned bigrams - 1) >= (6 cutoff - 403) * T, at least two
   (matched blocks separated by d unmatched characters keep at least M + 1 - d
-  aligned padded bigrams, and d = T - 2M)
+  aligned bigrams, and d = T - 2M)
 * edits:   200 * levenshtein(a, b) <= (201 - 2 cutoff) * T
 
-The overlap bound lets each key join on a prefix of its bigrams in a global
-rarest-first order (prefix filtering), so frequent bigrams never form the big
-join groups. Survivors are scored by ``difflib`` in an Arrow-batched pandas UDF.
+If o bigrams are aligned, the two rarest of them are among the ``length - o + 2`` rarest of
+each key, counting all that are equally rare as the last. So each key joins on the pairs of
+these alone, and frequent bigrams never form big join groups. Survivors are scored by
+``difflib`` in an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -34,7 +36,6 @@ ship_by_value(__name__)
 
 PAD_START = "\u0002"
 PAD_END = "\u0003"
-SEP = "\u0001"
 
 
 def instructor_roster(instructors: DataFrame) -> DataFrame:
@@ -45,13 +46,15 @@ def instructor_roster(instructors: DataFrame) -> DataFrame:
     )
 
 
+def _exact_variants(variants: DataFrame, roster: DataFrame) -> DataFrame:
+    """The earliest variant of each ``id`` that is a roster name."""
+    hits = variants.join(roster.select("roster_name"), variants["variant"] == roster["roster_name"], "inner")
+    return hits.groupBy("id").agg(F.min(F.struct("variant_position", "roster_name")).alias("m")).select("id", "m.*")
+
+
 def teacher_matches_exact(variants: DataFrame, roster: DataFrame) -> DataFrame:
     """Teachers with a variant equal to a roster name (case-sensitive), earliest variant."""
-    names = roster.select(F.col("roster_name"))
-    hits = variants.join(names, variants["variant"] == names["roster_name"], "inner")
-    return hits.groupBy("id").agg(F.min(F.struct("variant_position", "roster_name")).alias("m")).select(
-        "id", F.col("m.roster_name").alias("roster_name"), F.lit(100).alias("score")
-    )
+    return _exact_variants(variants, roster).select("id", "roster_name", F.lit(100).alias("score"))
 
 
 def gestalt_score(a: str, b: str) -> int:
@@ -69,41 +72,55 @@ def _gestalt_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([gestalt_score(x, y) for x, y in zip(a, b)], dtype="int32")
 
 
-def _tokens(key: Column) -> Column:
-    """Numbered padded bigrams of a key, e.g. ``ab`` -> [^a#1, ab#1, b$#1]."""
-    padded = F.concat(F.lit(PAD_START), key, F.lit(PAD_END))
-    grams = F.transform(F.sequence(F.lit(1), F.length(padded) - 1), lambda i: F.substring(padded, i, 2))
-    return F.transform(
-        grams,
-        lambda g, i: F.concat(g, F.lit(SEP), F.size(F.filter(F.slice(grams, 1, i + 1), lambda x: x == g)).cast("string")),
-    )
-
-
 def _check_cutoff(cutoff: int) -> None:
     if not 68 <= cutoff <= 100:
         raise ValueError("bigram blocking is complete only for cutoffs from 68 to 100")
 
 
-def _prefix_length(length: Column, cutoff: int) -> Column:
-    """Bigrams of a key that must be joined on so that no partner can be missed."""
+def _rare_count(length: Column, cutoff: int) -> Column:
+    """How many of a key's rarest bigrams hold two that any partner shares."""
     shortest_partner = F.ceil(length * F.lit(2 * cutoff - 1) / F.lit(401 - 2 * cutoff))
-    min_total = length + shortest_partner
-    min_overlap = F.ceil(min_total * F.lit(6 * cutoff - 403) / F.lit(400)) + 1
-    return F.greatest(length + 2 - min_overlap, F.lit(1))
-
-
-def _keyed(df: DataFrame, key_col: str, block_by: list[str]) -> DataFrame:
-    return df.select(*block_by, key_col).distinct().withColumn("tokens", _tokens(F.col(key_col)))
-
-
-def _prefixes(keyed: DataFrame, key_col: str, freq: DataFrame, block_by: list[str], cutoff: int) -> DataFrame:
-    exploded = keyed.select(*block_by, key_col, F.explode("tokens").alias("token"))
-    ranked = exploded.join(freq, [*block_by, "token"])
-    w = Window.partitionBy(*block_by, key_col).orderBy("freq", "token")
-    limit = _prefix_length(F.length(key_col), cutoff)
-    return ranked.withColumn("r", F.row_number().over(w)).where(F.col("r") <= limit).select(
-        *block_by, key_col, "token"
-    )
+    min_overlap = F.ceil((length + shortest_partner) * F.lit(6 * cutoff - 403) / F.lit(400)) + 1
+    return F.greatest(length + 3 - min_overlap, F.lit(2)).cast("int")
+
+
+def _bigram_pairs(rare: Column) -> Column:
+    """Each two of a key's rare bigrams, the rarer one first, with their places."""
+    def with_later(one: Column, i: Column) -> Column:
+        return F.transform(F.slice(rare, i + 2, F.size(rare)), lambda other: F.struct(
+            one["gram"].alias("gram"), other["gram"].alias("gram2"), one["at"].alias("at"), other["at"].alias("at2")))
+
+    return F.flatten(F.transform(rare, with_later))
+
+
+def rare_bigram_pairs(keys: DataFrame, block_by: list[str], cutoff: int) -> DataFrame:
+    """The bigram pairs on which the ``key`` of each ``side`` can meet a partner."""
+    padded = F.concat(F.lit(PAD_START), "key", F.lit(PAD_END))
+    grams = F.transform(F.sequence(F.lit(1), F.length("key") + 1), lambda i: F.substring(padded, i, 2))
+    placed = keys.select(*block_by, "side", "key", F.posexplode(grams).alias("at", "gram"))
+    frequency = placed.groupBy(*block_by, "gram").agg(F.count("*").alias("n"))
+    found = placed.join(frequency, [*block_by, "gram"]).groupBy(*block_by, "side", "key").agg(
+        F.array_sort(F.collect_list(F.struct("n", "gram", "at"))).alias("grams"))
+    last = F.get("grams", F.least(_rare_count(F.length("key"), cutoff), F.size("grams")) - 1)
+    rare = F.filter("grams", lambda g: F.struct(g["n"], g["gram"]) <= F.struct(last["n"], last["gram"]))
+    return found.select(*block_by, "side", "key", rare.alias("rare")).select(
+        *block_by, "side", "key", F.explode(_bigram_pairs(F.col("rare"))).alias("pair")).select(*block_by, "side", "key", "pair.*")
+
+
+def candidate_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int, block_by: list[str]) -> DataFrame:
+    """Distinct (tkey, rkey) pairs that share two rare bigrams at about the same places."""
+    keys = teacher_keys.select(*block_by, F.lit(0).alias("side"), F.col("tkey").alias("key")).unionByName(
+        roster_keys.select(*block_by, F.lit(1).alias("side"), F.col("rkey").alias("key"))).distinct()
+    pairs = materialize(rare_bigram_pairs(keys, block_by, cutoff), "bigram-pairs")
+    places = ["at", "at2"]
+    left = pairs.where("side = 0").drop("side").withColumnsRenamed({"key": "tkey", **{p: f"t{p}" for p in places}})
+    right = pairs.where("side = 1").drop("side").withColumnsRenamed({"key": "rkey", **{p: f"r{p}" for p in places}})
+    a, b = F.length("tkey"), F.length("rkey")
+    matched = F.ceil((a + b) * F.lit(2 * cutoff - 1) / F.lit(400))
+    apart = F.greatest(a, b) - matched
+    met = left.join(right, [*block_by, "gram", "gram2"]).where(
+        (F.least(a, b) >= matched) & (F.abs(F.col("tat") - F.col("rat")) <= apart) & (F.abs(F.col("tat2") - F.col("rat2")) <= apart))
+    return met.select(*block_by, "tkey", "rkey").distinct()
 
 
 def fuzzy_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int = 80,
@@ -115,47 +132,24 @@ def fuzzy_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int = 8
     """
     _check_cutoff(cutoff)
     block_by = list(block_by)
-    # Both keyed tables feed the frequencies, the prefixes and the final bound
-    # checks; writing them once keeps the bigram arrays from being rebuilt per use.
-    tk = materialize(_keyed(teacher_keys, "tkey", block_by), "teacher-keys")
-    rk = materialize(_keyed(roster_keys, "rkey", block_by), "roster-keys")
-    all_tokens = tk.select(*block_by, F.explode("tokens").alias("token")).unionByName(
-        rk.select(*block_by, F.explode("tokens").alias("token"))
-    )
-    freq = all_tokens.groupBy(*block_by, "token").agg(F.count(F.lit(1)).alias("freq"))
-    tp = _prefixes(tk, "tkey", freq, block_by, cutoff)
-    rp = _prefixes(rk, "rkey", freq, block_by, cutoff)
-    lengths = F.length("tkey") + F.length("rkey")
-    near_length = F.least(F.length("tkey"), F.length("rkey")) * 400 >= lengths * (2 * cutoff - 1)
-    candidates = materialize(
-        tp.join(rp, [*block_by, "token"]).where(near_length).select(*block_by, "tkey", "rkey").distinct(), "candidates"
-    )
-    full = candidates.join(tk, [*block_by, "tkey"]).withColumnRenamed("tokens", "ttokens").join(
-        rk, [*block_by, "rkey"]
-    )
-    la, lb = F.length("tkey"), F.length("rkey")
-    total = la + lb
-    shared = F.size(F.array_intersect("ttokens", "tokens"))
-    survivors = full.where(
-        ((shared - 1) * 400 >= total * (6 * cutoff - 403))
-        & (F.levenshtein("tkey", "rkey") * 200 <= total * (201 - 2 * cutoff))
-    )
+    candidates = materialize(candidate_pairs(teacher_keys, roster_keys, cutoff, block_by), "candidates")
+    edits = (F.length("tkey") + F.length("rkey")) * (201 - 2 * cutoff)
+    survivors = candidates.where(F.levenshtein("tkey", "rkey") * 200 <= edits)
     scored = survivors.select(*block_by, "tkey", "rkey", _gestalt_udf("tkey", "rkey").alias("score"))
     return scored.where(F.col("score") >= cutoff)
 
 
-def teacher_matches(cleaned: DataFrame, variants: DataFrame, roster: DataFrame, cutoff: int = 80,
-                    block_by: list[str] | tuple = ()) -> DataFrame:
-    """Best roster name and score of every cleaned teacher.
+def best_matches(variants: DataFrame, roster: DataFrame, cutoff: int = 80, block_by: list[str] | tuple = ()) -> DataFrame:
+    """The best roster name of every ``id`` that has one, with its ``score``.
 
-    An exact variant match wins with 100. Otherwise the highest fuzzy score over
-    all variants and roster names, ties to the lowest roster name, if at least
-    ``cutoff``; else ('', 0). An empty full name gives ('', 0).
+    An exact variant match wins with 100, and ``variant_position`` says which variant it
+    was. Otherwise that is null, and the highest fuzzy score over all variants and roster
+    names counts, ties to the lowest roster name, if at least ``cutoff``.
     """
     block_by = list(block_by)
     variants = materialize(variants.select("id", *block_by, "variant_position", "variant"), "variants")
     roster = materialize(roster.select(*block_by, "roster_name"), "roster")
-    exact = materialize(teacher_matches_exact(variants, roster), "exact-matches")
+    exact = materialize(_exact_variants(variants, roster), "exact-matches")
     pending = variants.join(exact.select("id"), "id", "left_anti")
     tkeys = pending.select("id", *block_by, match_key(F.col("variant")).alias("tkey")).where(F.col("tkey") != "")
     rkeys = roster.select(*block_by, "roster_name", match_key(F.col("roster_name")).alias("rkey")).where(
@@ -167,20 +161,30 @@ def teacher_matches(cleaned: DataFrame, variants: DataFrame, roster: DataFrame,
     )
     named = pairs.join(representatives, [*block_by, "rkey"])
     per_teacher = tkeys.select("id", *block_by, "tkey").distinct().join(named, [*block_by, "tkey"])
-    best = per_teacher.groupBy("id").agg(F.min(F.struct((-F.col("score")).alias("neg"), "roster_name")).alias("b"))
-    fuzzy = best.select("id", F.col("b.roster_name").alias("fuzzy_name"), (-F.col("b.neg")).alias("fuzzy_score"))
-    out = cleaned.select("id", "full_name").join(
-        exact.select("id", F.col("roster_name").alias("exact_name")), "id", "left"
-    ).join(fuzzy, "id", "left")
-    return out.select(
-        "id",
-        "full_name",
-        F.coalesce("exact_name", "fuzzy_name", F.lit("")).alias("best_course_match"),
-        F.when(F.col("exact_name").isNotNull(), F.lit(100))
-        .otherwise(F.coalesce("fuzzy_score", F.lit(0)))
-        .cast("int")
-        .alias("match_score"),
-    )
+    fuzzy = per_teacher.select("id", F.lit(None).cast("int").alias("variant_position"), "roster_name", "score")
+    return better_matches(exact.withColumn("score", F.lit(100)).unionByName(fuzzy))
+
+
+def better_matches(found: DataFrame) -> DataFrame:
+    """The best of several matches of each ``id``."""
+    order = F.struct(F.coalesce("variant_position", F.lit(2 ** 31 - 1)).alias("a"), (-F.col("score")).alias("b"), "roster_name",
+                     "variant_position")
+    best = found.groupBy("id").agg(F.min(order).alias("m"))
+    return best.select("id", "m.variant_position", "m.roster_name", (-F.col("m.b")).cast("int").alias("score"))
+
+
+def with_matches(cleaned: DataFrame, best: DataFrame, key: str = "id") -> DataFrame:
+    """``id``, name, best roster name ('' if none) and score (0 if none) of every cleaned teacher."""
+    found = best.select(F.col("id").alias(key), "roster_name", "score")
+    return cleaned.select("id", "full_name").join(found, key, "left").select(
+        "id", "full_name", F.coalesce("roster_name", F.lit("")).alias("best_course_match"),
+        F.coalesce("score", F.lit(0)).cast("int").alias("match_score"))
+
+
+def teacher_matches(cleaned: DataFrame, variants: DataFrame, roster: DataFrame, cutoff: int = 80,
+                    block_by: list[str] | tuple = ()) -> DataFrame:
+    """Best roster name and score of every cleaned teacher; an empty full name gives ('', 0)."""
+    return with_matches(cleaned, best_matches(variants, roster, cutoff, block_by))
 
 
 def match_confidence(matches: DataFrame) -> DataFrame:

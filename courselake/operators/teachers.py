@@ -44,6 +44,17 @@ def teacher_name_variants(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def processed_teachers(cleaned: DataFrame, departments: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per cleaned teacher with its canonical department, name variants and best match."""
+    variants = F.coalesce(name_variants(F.col("full_name")), F.array().cast("array<string>"))
+    return cleaned.join(departments.select("id", "canonical", "codes"), "id", "left").join(
+        matches.select("id", "best_course_match", "match_score"), "id", "left").select(
+        "id", F.col("first_name").alias("standardized_first_name"), F.col("last_name").alias("standardized_last_name"),
+        F.col("canonical").alias("standardized_department"), F.col("codes").alias("department_codes"),
+        variants.alias("name_variations"), "best_course_match", F.col("match_score").alias("confidence_score"),
+        "avg_rating", "num_ratings", "avg_difficulty", "would_take_again_percent")
+
+
 def _normalize_department(c):
     return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
 

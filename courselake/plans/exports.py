@@ -72,12 +72,12 @@ def processed_teacher_layout(teachers: DataFrame, cleaned: DataFrame, matches: D
     return teachers.join(extra, "id", "left")
 
 
-def export_teacher_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_teacher_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None, match_dir: str | None = None) -> DataFrame:
     """Write raw and processed teachers as fully quoted CSV, the latter with match columns."""
     out = output_dir(spark, out_dir, "export_teacher_csv")
-    teachers = teacher_plans.build_teachers(spark, base_dir)
+    teachers = teacher_plans.build_profiles(spark, base_dir)
     cleaned = teacher_ops.clean_teachers(teachers)
-    matches = teacher_plans.build_matches(spark, base_dir)
+    matches = teacher_plans.build_matches(spark, base_dir, match_dir)
     write_csv_table(teachers, f"{out}/teachers_csv", TEACHER_LAYOUT, quote_all=True)
     processed = processed_teacher_layout(teachers, cleaned, matches)
     layout = TEACHER_LAYOUT + [(c, c) for c in ["CleanedFirstName", "CleanedLastName", "instructors",
@@ -99,7 +99,7 @@ def export_insert_dump(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = output_dir(spark, out_dir, "export_insert_dump")
     tables = {
         "course_grades": (build_course_grades(spark, base_dir), None, ["course_name"]),
-        "teachers": (teacher_plans.build_teachers(spark, base_dir), "id", ["last_name"]),
+        "teachers": (teacher_plans.build_profiles(spark, base_dir), "id", ["last_name"]),
         "teachers_cleaned": (teacher_plans.build_cleaned(spark, base_dir), "id", ["last_name", "full_name"]),
     }
     parts = []

@@ -10,7 +10,7 @@ from courselake.operators import overviews as ops
 from courselake.plans.catalog import build_courses, build_sections, courses_with_grades
 from courselake.plans.common import inputs, output_dir, quarantine, store
 from courselake.plans.grades import build_course_grades
-from courselake.plans.teachers import build_section_ratings, build_teachers
+from courselake.plans.teachers import build_section_ratings, build_profiles
 from courselake.sources import grades as grade_feeds
 from courselake.sources.rejects import package_rejects
 
@@ -21,19 +21,19 @@ def course_offering_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.course_offering_trend(grade_feeds.report_offerings(responses))
 
 
-def course_guide(spark: SparkSession, base_dir: str) -> DataFrame:
+def course_guide(spark: SparkSession, base_dir: str, match_dir: str | None = None) -> DataFrame:
     """Give students one overview row per catalog course."""
     courses = build_courses(spark, base_dir)
     grades = catalog_ops.courses_with_grades(courses, build_course_grades(spark, base_dir))
-    ratings = linkage.teacher_course_ratings(build_section_ratings(spark, base_dir))
+    ratings = linkage.teacher_course_ratings(build_section_ratings(spark, base_dir, match_dir))
     return ops.course_guide(courses, grades, build_sections(spark, base_dir), ratings)
 
 
-def instructor_grade_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def instructor_grade_profile(spark: SparkSession, base_dir: str, match_dir: str | None = None) -> DataFrame:
     """Compare instructors' ratings with the grades given in their courses."""
     (responses,) = inputs(spark, base_dir, "grade_report_responses")
-    return ops.instructor_grade_profile(build_section_ratings(spark, base_dir), courses_with_grades(spark, base_dir),
-                                        grade_feeds.grade_reports(responses), build_teachers(spark, base_dir))
+    return ops.instructor_grade_profile(build_section_ratings(spark, base_dir, match_dir), courses_with_grades(spark, base_dir),
+                                        grade_feeds.grade_reports(responses), build_profiles(spark, base_dir))
 
 
 def package_status_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

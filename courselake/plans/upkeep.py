@@ -39,7 +39,8 @@ def load_course_grades_table(spark: SparkSession, base_dir: str, out_dir: str |
     return read_table(spark, table_dir)
 
 
-def full_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None, run_ts: datetime | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None, run_ts: datetime | None = None,
+                 match_dir: str | None = None) -> DataFrame:
     """Replace every output table by a fresh build stamped ``run_ts``; report the rows of each.
 
     Without ``run_ts`` the stamp is the latest fetch time of the grade reports.
@@ -51,14 +52,14 @@ def full_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None,
         run_ts = reports.agg(F.max("fetched_at")).first()[0]
     parsed = materialize(package_elements(packages), "packages")
     courses = catalog_plans.build_courses(spark, base_dir)
-    matches = teacher_plans.build_matches(spark, base_dir).select("id", "best_course_match", "match_score")
+    matches = teacher_plans.build_matches(spark, base_dir, match_dir).select("id", "best_course_match", "match_score")
     tables = {
         "course_grades": build_course_grades(spark, base_dir),
         "courses": courses,
         "sections": catalog_ops.catalog_sections(parsed, courses),
         "section_instructors": catalog_ops.section_instructors(parsed),
         "section_meetings": catalog_ops.section_meetings(parsed),
-        "teachers": teacher_plans.build_teachers(spark, base_dir),
+        "teachers": teacher_plans.build_profiles(spark, base_dir),
         "teachers_cleaned": teacher_plans.build_cleaned(spark, base_dir).join(matches, "id", "left"),
         "rejects": landing_rejects(pages, reports, packages, teacher_pages),
     }

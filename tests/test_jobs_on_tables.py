@@ -242,7 +242,7 @@ def test_approximate_estimators_meet_their_bounds(spark, small):
     for r in est.join(exact, ["term", "subject_code"]).collect():
         assert abs(r.instructors - r.exact) <= 0.05 * r.exact
     quart = teachers.department_rating_quantiles(spark, small).collect()
-    t = teachers.build_teachers(spark, small)
+    t = teachers.build_profiles(spark, small)
     from courselake.operators.teachers import standardize_departments
     rated = t.where("num_ratings > 0").join(standardize_departments(t, load(spark, small, "department_aliases")), "id")
     values = defaultdict(list)
