@@ -14,14 +14,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json(body: Column | str) -> Column:
+    """True for text that is one complete JSON value with nothing after it; repeated keys are no fault.
+
+    Spark's JSON functions stop after the first value. Put into an array before another
+    element, the text only gives an array of two if it is exactly one value.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(body), F.lit(",0]"))) == 2, F.lit(False))
+
+
+def _opens_with(body: Column | str, sign: str) -> Column:
+    return F.startswith(F.ltrim(F.substring(_col(body), 1, 1_000), F.lit(" \t\r\n")), F.lit(sign))
+
+
 def is_json_array(body: Column | str) -> Column:
     """True when the text is a complete JSON array; false for null, truncated or other JSON."""
-    return F.json_array_length(_col(body)).isNotNull()
+    return _opens_with(body, "[") & is_json(body)
 
 
 def is_json_object(body: Column | str) -> Column:
     """True when the text is a complete JSON object."""
-    return F.json_object_keys(_col(body)).isNotNull()
+    return _opens_with(body, "{") & is_json(body)
 
 
 def member_is_array(body: Column | str, path: str) -> Column:
@@ -34,14 +47,6 @@ def member_array_length(body: Column | str, path: str) -> Column:
     return F.array_size(_member_array(body, path))
 
 
-def is_json(body: Column | str) -> Column:
-    """True for every text that the tests above accept, and for other valid JSON values.
-
-    A repeated key is no fault: parsers of objects accept it too.
-    """
-    return is_json_object(body) | is_json_array(body) | F.try_parse_json(_col(body)).isNotNull()
-
-
 def _member_array(body: Column | str, path: str) -> Column:
     """The array at ``path``, its elements as text; null for any other type."""
     names = path.removeprefix("$.").split(".")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructField, StructType
 
-from courselake.sinks.tables import read_table, replace_table
+from courselake.sinks.tables import read_table, replace_table, table_versions
 
 BACKUP_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
@@ -76,6 +76,21 @@ def purge_older_than(spark: SparkSession, table_dir: str, date_col: str, as_of:
     return spark.createDataFrame([(int(metrics["deleted"]), int(metrics["kept"]))], PURGE_SCHEMA)
 
 
+def versions_with_old_rows(spark: SparkSession, table_dir: str, date_col: str, cutoff: datetime) -> DataFrame:
+    """Superseded versions that still hold rows from before ``cutoff``, as ``table_versions`` lists them.
+
+    After a purge these folders have to go before the purged rows are gone from disk.
+    Only file statistics and the date column are read.
+    """
+    versions = table_versions(spark, table_dir)
+    old = []
+    for row in versions.where("superseded_at is not null").collect():
+        dates = spark.read.parquet(f"{table_dir}/{row.version}").select(date_col)
+        if not dates.where(F.col(date_col) < F.lit(cutoff).cast(dates.schema[date_col].dataType)).isEmpty():
+            old.append(row.version)
+    return versions.where(F.col("version").isin(old))
+
+
 STATS_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
     StructField("row_count", LongType(), True),

@@ -12,14 +12,25 @@ from courselake.sources.catalog import REQUEST_KEY, usable_package_response
 STATE = ["status", "available_seats", "waitlist_total", "capacity", "enrolled"]
 
 
+def _usable(responses: DataFrame, polls: DataFrame) -> DataFrame:
+    columns = [*REQUEST_KEY, "fetched_at", "response_id", "ok", "body"]
+    landed = responses.select(*columns, F.lit(0).alias("polled")).unionByName(polls.select(*columns, F.lit(1).alias("polled")))
+    return landed.where(usable_package_response(F.col("ok"), F.col("body")))
+
+
+def last_packages(responses: DataFrame, polls: DataFrame) -> DataFrame:
+    """The packages in each request key's last snapshot, with their ``position``."""
+    last = _usable(responses, polls).groupBy(*REQUEST_KEY).agg(
+        F.max(F.struct("fetched_at", "response_id", "polled", "body")).alias("w"))
+    return last.select(*REQUEST_KEY, F.posexplode(F.from_json("w.body", schemas.PACKAGE_ARRAY)).alias("position", "pkg"))
+
+
 def package_snapshots(responses: DataFrame, polls: DataFrame) -> DataFrame:
     """The usable response of each request key and fetch time.
 
     At equal times the highest response id counts, and of equal ids the poll's.
     """
-    columns = [*REQUEST_KEY, "fetched_at", "response_id", "ok", "body"]
-    landed = responses.select(*columns, F.lit(0).alias("polled")).unionByName(polls.select(*columns, F.lit(1).alias("polled")))
-    usable = landed.where(usable_package_response(F.col("ok"), F.col("body")))
+    usable = _usable(responses, polls)
     return usable.groupBy(*REQUEST_KEY, "fetched_at").agg(F.max(F.struct("response_id", "polled", "body")).alias("w")).select(
         *REQUEST_KEY, "fetched_at", F.col("w.body").alias("body"))
 

@@ -120,3 +120,18 @@ def teacher_crawl_chain(pages: DataFrame) -> DataFrame:
         F.col("edges").cast("int"),
         (F.col("step") == F.col("last_step")).alias("ends"),
     )
+
+
+def unanswered(requests: DataFrame, answers: DataFrame, key: list[str]) -> DataFrame:
+    """Requests without a usable answer: why not, attempts so far, and the latest answer's error and time.
+
+    ``answers`` has ``source`` (later tables win ties) and ``reason``, null if usable, in
+    place of the bodies. Copies of an answer count once.
+    """
+    tried = answers.distinct().groupBy(*key).agg(
+        F.max(F.struct("fetched_at", "response_id", "source", "reason", "error")).alias("last"),
+        F.sum("attempts").alias("tries"), F.bool_or(F.col("reason").isNull()).alias("answered"))
+    wanted = requests.select(*key).dropna().distinct().join(tried, key, "left").where("answered is not true")
+    return wanted.select(*key, F.when(F.col("tries").isNull(), "missing").otherwise(F.col("last.reason")).alias("reason"),
+                         F.coalesce("tries", F.lit(0)).cast("bigint").alias("tries"), F.col("last.error").alias("last_error"),
+                         F.col("last.fetched_at").alias("last_fetched_at"))

@@ -8,7 +8,7 @@ meetings far apart in time are never compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.times import WEEKDAYS
@@ -103,6 +103,31 @@ def instructor_schedule_conflicts(meetings: DataFrame, instructors: DataFrame) -
     )
 
 
+def room_timetable(meetings: DataFrame) -> DataFrame:
+    """When each room is taken on each weekday, how many bookings overlap then, and until when it is free after.
+
+    Packages of one course that meet in one place at one time share a booking. Bookings
+    are first counted by the times at which they start and end, so however many a room
+    has, only its distinct times are put in order.
+    """
+    room = ["term", "building_name", "room", "weekday"]
+    slots = weekday_slots(meetings.where(F.col("building_name").isNotNull() & F.col("room").isNotNull())).where("end > start")
+    bookings = slots.select(*room, "subject_code", "course_id", "start", "end").distinct()
+    changes = F.explode(F.array(*(F.struct(F.col(at).alias("at"), F.lit(starts).alias("starts"), F.lit(1 - starts).alias("ends"))
+                                  for at, starts in (("start", 1), ("end", 0)))))
+    times = bookings.select(*room, changes.alias("c")).groupBy(*room, "c.at").agg(F.sum("c.starts").alias("starts"), F.sum("c.ends").alias("ends"))
+    in_time = Window.partitionBy(*room).orderBy("at")
+    open_now = F.sum(F.col("starts") - F.col("ends")).over(in_time)
+    times = times.withColumn("open", open_now)
+    begins = F.coalesce(F.lag("open").over(in_time), F.lit(0)) == 0
+    times = times.withColumn("begins", begins.cast("int")).withColumn("period", F.sum("begins").over(in_time))
+    periods = times.groupBy(*room, "period").agg(
+        F.min("at").cast("int").alias("period_start"), F.max("at").cast("int").alias("period_end"),
+        F.sum("starts").alias("bookings"), F.max("open").alias("peak"))
+    later = Window.partitionBy(*room).orderBy("period_start")
+    return periods.withColumn("free_until", F.lead("period_start").over(later)).drop("period")
+
+
 def weekday_room_usage(meetings: DataFrame) -> DataFrame:
     """Per term, building and weekday: class meetings and booked minutes."""
     slots = weekday_slots(meetings.where(F.col("building_name").isNotNull()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courselake.operators import catalog as ops
 from courselake.operators import schedule
+from courselake.operators.history import last_packages
 from courselake.plans.common import inputs, output_dir, quarantine, store
 from courselake.plans.grades import build_course_grades
 from courselake.session import materialize
@@ -137,5 +138,10 @@ def instructor_schedule_conflicts(spark: SparkSession, base_dir: str) -> DataFra
     return schedule.instructor_schedule_conflicts(ops.section_meetings(pk), ops.section_instructors(pk))
 
 
+def room_timetable(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Show when each room is taken and free through the week, by the latest packages."""
+    return schedule.room_timetable(ops.section_meetings(last_packages(*inputs(spark, base_dir, "package_responses", "package_polls"))))
+
+
 def weekday_room_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return schedule.weekday_room_usage(build_meetings(spark, base_dir))

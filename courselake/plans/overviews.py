@@ -43,7 +43,7 @@ def package_status_history(spark: SparkSession, base_dir: str, out_dir: str | No
     """
     out = output_dir(spark, out_dir, "package_status_history")
     responses, polls = inputs(spark, base_dir, "package_responses", "package_polls")
-    quarantine(package_rejects(responses).unionByName(package_rejects(polls)), out)
+    quarantine(package_rejects(responses).unionByName(package_rejects(polls, "package_polls")), out)
     return store(history.package_status_history(history.package_snapshots(responses, polls)), f"{out}/package_status_history")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from courselake.maintenance import upkeep
 from courselake.operators import catalog as catalog_ops
 from courselake.plans import catalog as catalog_plans
 from courselake.plans import teachers as teacher_plans
-from courselake.plans.common import inputs, output_dir
+from courselake.plans.common import inputs, output_dir, store
 from courselake.plans.grades import build_course_grades
 from courselake.session import materialize
 from courselake.sinks.tables import read_table, replace_table
@@ -83,11 +83,17 @@ def backup_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def purge_old_responses(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         as_of: datetime = datetime(2026, 4, 15), days: int = 30) -> DataFrame:
-    """Stage the package responses as a stored table, then purge those fetched before the cutoff."""
-    table_dir = f"{output_dir(spark, out_dir, 'purge')}/package_responses"
+    """Stage the package responses as a stored table, then purge those fetched before the cutoff.
+
+    ``folders_to_remove`` beside the table lists the version folders that still hold purged rows.
+    """
+    out = output_dir(spark, out_dir, "purge")
+    table_dir = f"{out}/package_responses"
     (responses,) = inputs(spark, base_dir, "package_responses")
     replace_table(responses, table_dir)
-    return upkeep.purge_older_than(spark, table_dir, "fetched_at", as_of, days)
+    report = upkeep.purge_older_than(spark, table_dir, "fetched_at", as_of, days)
+    store(upkeep.versions_with_old_rows(spark, table_dir, "fetched_at", as_of - timedelta(days=days)), f"{out}/folders_to_remove")
+    return report
 
 
 STATS_TABLES = ("grade_course_pages", "grade_report_responses", "catalog_hits", "package_responses",

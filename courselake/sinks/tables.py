@@ -10,12 +10,13 @@ rename the switch is a single small-object write.)
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
+VERSION_TIME = "%Y%m%dT%H%M%S%f"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -77,7 +78,32 @@ def replace_table(df: DataFrame, table_dir: str, run_ts: datetime | None = None,
         out = out.withColumn(created_at_col, F.lit(run_ts).cast("timestamp"))
     if cluster_by:
         out = out.sortWithinPartitions(*cluster_by)
-    version = f"v-{datetime.now(UTC).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    version = f"v-{datetime.now(UTC).strftime(VERSION_TIME)}-{uuid.uuid4().hex[:8]}"
     out.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
     _write_pointer(spark, table_dir, version)
     return version
+
+
+def table_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every version folder of the table: ``version``, ``written_at``, ``superseded_at`` (UTC) and ``size_bytes``.
+
+    The current version and those of loads that never became current have no
+    ``superseded_at``.
+    """
+    fs, path, _ = _fs(spark, table_dir)
+    found = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v-"))
+    times = [datetime.strptime(name.split("-")[1], VERSION_TIME) for name in found]
+    current = current_version(spark, table_dir)
+    last = found.index(current) if current in found else -1
+    rows = [(name, at, times[i + 1] if i < last else None, fs.getContentSummary(path.suffix(f"/{name}")).getLength())
+            for i, (name, at) in enumerate(zip(found, times, strict=True))]
+    return spark.createDataFrame(rows, "version string, written_at timestamp_ntz, superseded_at timestamp_ntz, size_bytes long")
+
+
+def removable_versions(spark: SparkSession, table_dir: str, longest_read: timedelta, now: datetime | None = None) -> DataFrame:
+    """Versions that no reader can still be using, since they were replaced over ``longest_read`` ago.
+
+    The library never deletes them itself. ``now`` is in UTC.
+    """
+    before = (now or datetime.now(UTC).replace(tzinfo=None)) - longest_read
+    return table_versions(spark, table_dir).where(F.col("superseded_at") < F.lit(before).cast("timestamp_ntz"))

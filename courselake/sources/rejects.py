@@ -36,20 +36,25 @@ def listing_page_rejects(pages: DataFrame) -> DataFrame:
     )
 
 
-def report_rejects(responses: DataFrame) -> DataFrame:
+def report_reason() -> Column:
+    """Why a grade report can't be used; null if it can."""
     body = F.col("body")
-    return _rejects(
-        responses, "grade_report_responses", "response_id",
-        _reason((~F.col("ok"), "failed"), (~is_json(body), "not_json"), (~is_json_object(body), "wrong_shape")),
-    )
+    return _reason((~F.col("ok"), "failed"), (~is_json(body), "not_json"), (~is_json_object(body), "wrong_shape"))
 
 
-def package_rejects(responses: DataFrame) -> DataFrame:
+def package_reason() -> Column:
+    """Why a package response can't be used; null if it can."""
     body = F.col("body")
-    return _rejects(
-        responses, "package_responses", "response_id",
-        _reason((~F.col("ok"), "failed"), (~is_json(body), "not_json"), (~is_json_array(body), "wrong_shape")),
-    )
+    return _reason((~F.col("ok"), "failed"), (~is_json(body), "not_json"), (~is_json_array(body), "wrong_shape"))
+
+
+def report_rejects(responses: DataFrame) -> DataFrame:
+    return _rejects(responses, "grade_report_responses", "response_id", report_reason())
+
+
+def package_rejects(responses: DataFrame, source: str = "package_responses") -> DataFrame:
+    """Unusable package responses; ``source`` names the table they landed in."""
+    return _rejects(responses, source, "response_id", package_reason())
 
 
 def teacher_page_rejects(pages: DataFrame) -> DataFrame:

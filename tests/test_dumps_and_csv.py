@@ -9,7 +9,7 @@ import glob
 from pyspark.sql import functions as F
 
 from courselake import schemas
-from courselake.sinks.csv import read_csv_table, write_csv_table
+from courselake.sinks.csv import COURSE_LAYOUT, SECTION_LAYOUT, read_csv_table, write_csv_table
 from courselake.sinks.insert_dump import ROWS_DIR, insert_statements, write_insert_dump
 from courselake.sources.dumps import dump_rows, read_dump_files
 
@@ -88,3 +88,31 @@ def test_csv_round_trip_keeps_quotes_newlines_and_spaces(spark, scratch):
     # Null and empty text are written alike, so both read back as null.
     want = [tuple(None if v == "" else v for v in r) for r in df.collect()]
     assert sorted(back.collect(), key=str) == sorted(want, key=str)
+
+
+def _lines(folder):
+    return [line for path in sorted(glob.glob(f"{folder}/part-*")) for line in open(path, encoding="utf-8").read().splitlines()]
+
+
+def test_course_lines(spark, scratch):
+    """A made-up course with a comma, a quote, two general-education codes and empty fields."""
+    row = ("004289", "200", 'COMP SCI "A"', "COMPUTER SCIENCES, 200", 3, None, ["COM B", "QR-A"], None, True, False, None, False, False, True, "I")
+    kinds = {"minimum_credits": "int", "maximum_credits": "int", "general_education": "array<string>"} | dict.fromkeys(COURSE_LAYOUT[8:14], "boolean")
+    table = spark.createDataFrame([row], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in COURSE_LAYOUT)).coalesce(1)
+    write_csv_table(table.select(*reversed(table.columns)), f"{scratch}/courses", COURSE_LAYOUT)
+    assert _lines(f"{scratch}/courses") == [
+        "course_id,subject_code,course_designation,full_course_designation,minimum_credits,maximum_credits,general_education,"
+        "ethnic_studies,social_science,humanities,biological_science,physical_science,natural_science,literature,level",
+        '004289,200,"COMP SCI ""A""","COMPUTER SCIENCES, 200",3,,"COM B,QR-A",,true,false,,false,false,true,I']
+
+
+def test_section_lines(spark, scratch):
+    """Made-up sections: two instructors, padding that must stay, and a section with hardly any values."""
+    rows = [("12", "004289", "200", "101A", "Ann Lee,Bo Kim", "OPEN", 0, 5, 30, 30, " Classroom ", False), ("13", None, "200", "", None, "CLOSED", *[None] * 6)]
+    kinds = dict.fromkeys(SECTION_LAYOUT[6:10], "int") | {"is_asynchronous": "boolean"}
+    table = spark.createDataFrame(rows, ", ".join(f"{c} {kinds.get(c, 'string')}" for c in SECTION_LAYOUT)).coalesce(1)
+    write_csv_table(table, f"{scratch}/sections", SECTION_LAYOUT)
+    assert _lines(f"{scratch}/sections") == [
+        "section_id,course_id,subject_code,catalog_number,instructors,status,available_seats,waitlist_total,capacity,enrolled,"
+        "instruction_mode,is_asynchronous",
+        '12,004289,200,101A,"Ann Lee,Bo Kim",OPEN,0,5,30,30, Classroom ,false', "13,,200,,,CLOSED,,,,,,"]

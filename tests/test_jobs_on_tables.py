@@ -3,8 +3,9 @@
 import json
 import os
 import tempfile
+import time
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from courselake.operators import clusters, ingest
 from courselake.plans import catalog, grades, teachers
 from courselake.plans import exports
 from courselake.sinks.section_store import read_sections, upsert_sections
-from courselake.sinks.tables import read_table, replace_table
+from courselake.sinks.tables import current_version, read_table, removable_versions, replace_table, table_versions
 from courselake.sources.catalog import latest_usable_packages
-from courselake.sources.fetch import fetch_by_key, fetch_one
+from courselake.sources.fetch import fetch_all, fetch_by_key
 from courselake.streaming import jobs
 from courselake.tables import load
 
@@ -200,6 +201,24 @@ def test_replace_table_twice_keeps_only_the_last_load(spark):
     assert [(r.x, r.created_at) for r in read_table(spark, table).collect()] == [(3, datetime(2026, 2, 1))]
 
 
+def test_superseded_versions_can_go_after_a_while(spark, scratch):
+    table = f"{scratch}/t"
+    rows = [(1, datetime(2026, 1, 1)), (2, datetime(2026, 5, 1))]
+    first = replace_table(spark.createDataFrame(rows, "id int, fetched_at timestamp_ntz"), table)
+    second = replace_table(spark.createDataFrame(rows[1:], "id int, fetched_at timestamp_ntz"), table)
+    assert upkeep.purge_older_than(spark, table, "fetched_at", datetime(2026, 4, 15), 30).first().deleted == 0
+    versions = table_versions(spark, table).orderBy("written_at").collect()
+    assert [v.version for v in versions] == [first, second, current_version(spark, table)]
+    assert [v.superseded_at for v in versions] == [versions[1].written_at, versions[2].written_at, None]
+    assert all(v.size_bytes > 0 for v in versions)
+    cutoff = datetime(2026, 3, 16)
+    assert [r.version for r in upkeep.versions_with_old_rows(spark, table, "fetched_at", cutoff).collect()] == [first]
+    now = datetime.now(UTC).replace(tzinfo=None)
+    assert removable_versions(spark, table, timedelta(hours=1), now).isEmpty()
+    later = now + timedelta(hours=2)
+    assert {r.version for r in removable_versions(spark, table, timedelta(hours=1), later).collect()} == {first, second}
+
+
 class _Flaky:
     """Transport that fails a given number of times per key (made up for the test)."""
 
@@ -215,12 +234,27 @@ class _Flaky:
 
 
 def test_fetch_retries():
-    sleeps = []
-    assert fetch_one({"k": "a"}, _Flaky({"a": 2}), 3, 100, sleeps.append)[:2] == (True, 3)
-    assert sleeps == [0.1, 0.2]
-    ok, attempts, body, error = fetch_one({"k": "b"}, _Flaky({"b": 99}), 3, 100, lambda s: None)
-    assert (ok, attempts, body) == (False, 4, None) and "down" in error
-    assert fetch_one({"k": "html"}, _Flaky({}), 3, 1, lambda s: None)[:2] == (False, 4)
+    got = {r["k"]: r for r in fetch_all([{"k": k} for k in ("a", "b", "html")], _Flaky({"a": 2, "b": 99}), 3, 1)}
+    assert (got["a"]["ok"], got["a"]["attempts"], got["a"]["body"]) == (True, 3, "[]")
+    assert (got["b"]["ok"], got["b"]["attempts"], got["b"]["body"]) == (False, 4, None) and "down" in got["b"]["error"]
+    assert (got["html"]["ok"], got["html"]["attempts"]) == (False, 4)
+
+
+def test_retrying_keys_hold_up_no_others():
+    keys = [{"k": "slow"}, {"k": "slower"}, *({"k": str(i)} for i in range(50))]
+    order = [r["k"] for r in fetch_all(keys, _Flaky({"slow": 1, "slower": 2}), 2, 300, open_requests=2)]
+    assert order[-2:] == ["slow", "slower"] and len(order) == 52
+
+
+def test_request_rate_holds_for_retries_too():
+    starts = []
+
+    def service(key):
+        starts.append(time.monotonic())
+        raise ConnectionError("down")
+
+    assert len(list(fetch_all([{"k": i} for i in range(10)], service, 1, 1, open_requests=8, gap=0.02))) == 10
+    assert len(starts) == 20 and max(starts) - min(starts) >= 0.02 * 19 * 0.95
 
 
 def test_fetch_by_key_in_tasks(spark):

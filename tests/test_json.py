@@ -15,6 +15,13 @@ CASES = {
     '{"x": 1, "x": 2}': (True, True, False, None),
     '[{"x": 1, "x": 2}]': (True, False, True, None),
     '5': (True, False, False, None),
+    ' \n[5] ': (True, False, True, None),
+    '[] junk': (False, False, False, None),
+    '[]] [': (False, False, False, None),
+    '[],[]': (False, False, False, None),
+    '{"a": 1} {"a": 2}': (False, False, False, None),
+    '': (False, False, False, None),
+    None: (False, False, False, None),
     '{"a": {"b": [1': (False, False, False, None),
     '<html>busy</html>': (False, False, False, None),
 }

@@ -61,9 +61,10 @@ JOBS = {
     "purge_old_responses": upkeep.purge_old_responses,
     "load_course_grades_table": upkeep.load_course_grades_table,
     "standardize_departments": teachers.standardize_departments,
+    "refetch_queue": landing.refetch_queue,
 }
 
-TABLES = ["grade_course_pages", "grade_report_responses", "catalog_hits", "package_responses", "teacher_pages",
+TABLES = ["grade_course_pages", "grade_report_responses", "catalog_hits", "package_responses", "package_polls", "teacher_pages",
           "insert_dumps", "department_aliases"]
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from courselake.operators import schedule
 from courselake.functions.times import WEEKDAYS
 
@@ -63,3 +65,30 @@ def test_weekday_usage(spark):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9
+
+
+def test_room_timetable_equals_a_count_of_every_minute(spark):
+    """Made-up bookings in whole minutes, with shared lectures, empty times and missing rooms."""
+    draw, minute = random.Random(4), 60_000
+    rows = []
+    for i in range(90):
+        start = draw.randrange(480, 900)
+        end = start + draw.choice([-5, 0, 10, 50, 50, 75])
+        rows.append(("T", f"S{i % 3}", f"C{i % 40}", i, draw.choice(["H", "H", None]), draw.choice(["1", "2", "3", None]), start * minute, end * minute))
+        if i % 5 == 0:
+            rows.append((*rows[-1][:3], 1_000 + i, *rows[-1][4:]))
+    days = {f"{d}_meeting_{e}": F.col(e) if d == "tuesday" else F.lit(None).cast("int") for d in WEEKDAYS for e in ("start", "end")}
+    meetings = spark.createDataFrame(rows, "term string, subject_code string, course_id string, position int, building_name string, "
+                                           "room string, start int, end int").withColumns(days).drop("start", "end")
+    want = []
+    for room in "123":
+        booked = {(*r[:3], *r[6:]) for r in rows if r[4] == "H" and r[5] == room and r[7] > r[6]}
+        load = [sum(a <= m * minute < b for *_, a, b in booked) for m in range(1_100)]
+        edges = [m for m in range(1, 1_100) if (load[m] > 0) != (load[m - 1] > 0)]
+        spans = list(zip(edges[::2], edges[1::2], strict=True))
+        for i, (a, b) in enumerate(spans):
+            inside = sum(a * minute <= s < b * minute for *_, s, _ in booked)
+            want.append(("T", "H", room, "tuesday", a * minute, b * minute, inside, max(load[a:b]), spans[i + 1][0] * minute if i + 1 < len(spans) else None))
+    got = schedule.room_timetable(meetings)
+    assert got.columns == ["term", "building_name", "room", "weekday", "period_start", "period_end", "bookings", "peak", "free_until"]
+    assert sorted(map(tuple, got.collect())) == want and len(want) > 5
