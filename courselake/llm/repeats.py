@@ -11,6 +11,7 @@ maximal repeats, each with all its occurrences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from courselake.session import materialize
 
 #: Bytes of an anchor.
 GRAM = 28
-#: Places compared together at most; where more share a string, equal runs are found by grouping them.
+#: Places a task compares together at most; where more share a string, they are told apart by longer strings first.
 GROUP_PLACES = 4_000
 #: Bytes of surroundings a task compares at once.
 BLOCK_BYTES = 1 << 19
@@ -161,11 +162,12 @@ def surroundings(texts: DataFrame, open_anchors: DataFrame, length: int) -> Data
 
     A run of ``length`` bytes reaches half of what it has besides the anchor beyond one of
     its ends, at least. So each anchor gives two rows, keyed by the anchor with that many
-    bytes after it and before it, and holding the runs that include these.
+    bytes after it and before it, and holding the runs that include these. The shared
+    string starts after ``left`` bytes, and runs have ``free`` bytes besides it.
     """
     half = (length - GRAM) // 2
     wanted = open_anchors.groupBy("doc", "copy").agg(F.collect_list("at").alias("anchors"))
-    names = ["doc", "copy", "start", "common", "bytes"]
+    names = ["doc", "copy", "start", "left", "common", "bytes"]
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,21 +179,41 @@ def surroundings(texts: DataFrame, open_anchors: DataFrame, length: int) -> Data
                                                     (at - half, at + GRAM, at + GRAM - length, at + GRAM + half)):
                         start, end = max(0, start), min(len(text), end)
                         if first >= 0 and last <= len(text) and end - start >= length:
-                            rows.append((doc, copy, start, text[first:last], text[start:end]))
+                            rows.append((doc, copy, start, first - start, text[first:last], text[start:end]))
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
 
     taken = texts.join(wanted, ["doc", "copy"]).select("doc", "copy", "text", "anchors").mapInArrow(
-        take, "doc long, copy int, start long, common binary, bytes binary")
-    return taken.withColumn("key", F.xxhash64("common")).drop("common")
+        take, "doc long, copy int, start long, left int, common binary, bytes binary")
+    return taken.select("doc", "copy", "start", "left", F.lit(length - GRAM - half).alias("free"), "bytes", F.xxhash64("common").alias("key"))
+
+
+def split_runs(around: DataFrame, length: int) -> DataFrame:
+    """Each row of ``surroundings`` as up to two, whose runs share longer strings.
+
+    Half of the runs have ``more`` bytes or more before the shared string, the others enough
+    after it. Those bytes join the string, so halving ends at single runs.
+    """
+    rows = around.withColumns({"more": F.expr("(free + 1) div 2"), "shared": F.lit(length) - F.col("free")})
+    rows = rows.withColumns({"need": F.expr("free - more + 1"), "right": F.expr("length(bytes) - left - shared"),
+                             "keep": F.expr("least(left, more - 1)")})
+    before = F.expr("""IF(left >= more, struct(start, left - more AS left, free - more AS free,
+                       substring(bytes, 1, left + shared + least(right, free - more)) AS bytes), NULL)""")
+    after = F.expr("""IF(right >= need, struct(start + left - keep AS start, keep AS left, more - 1 AS free,
+                      substring(bytes, left - keep + 1) AS bytes), NULL)""")
+    halves = rows.select("doc", "copy", "key", F.posexplode(F.array(before, after)).alias("side", "half")).where(F.length("half.bytes") >= length)
+    common = F.expr(f"substring(half.bytes, half.left + 1, {length} - half.free)")
+    return halves.select("doc", "copy", "half.*", F.xxhash64("key", "side", common).alias("key"))
 
 
 def edge_repeats(texts: DataFrame, open_anchors: DataFrame, length: int) -> DataFrame:
-    """Repeated spans around anchors whose surroundings differ from place to place."""
-    around = surroundings(texts, open_anchors, length).withColumn("places", F.count("*").over(Window.partitionBy("key")))
-    around = materialize(around.where("places > 1"), "surroundings")
+    """Repeated spans around anchors whose surroundings differ from place to place.
 
+    Of places with equal bytes, all but the first are repeats as a whole. Those first ones
+    are compared within a task. Where too many share a string, as at the ends of a passage
+    that very many texts have, they meet again by longer strings.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for batch in batches:
@@ -204,18 +226,23 @@ def edge_repeats(texts: DataFrame, open_anchors: DataFrame, length: int) -> Data
         if rows:
             yield later_spans(rows, length)
 
-    few = around.where(F.col("places") <= GROUP_PLACES).select("key", "doc", "copy", "start", "bytes")
-    spans = few.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, copy int, start long, end long")
-    runs = around.where(F.col("places") > GROUP_PLACES).select(
-        "doc", "copy", "start", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("skip"))
-    run = F.substring(F.col("bytes"), F.col("skip") + 1, F.lit(length))
-    runs = runs.select("doc", "copy", (F.col("start") + F.col("skip")).alias("start"), F.xxhash64(run).alias("a"),
-                       F.xxhash64(F.lit(1), run).alias("b"))
-    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("doc", "copy", "start"))
-    first = F.min(F.struct("doc", "copy", "start")).over(Window.partitionBy("a", "b"))
-    later = runs.withColumns({"place": place, "first": first}).where(
-        (F.col("place") > 1) & (F.struct("doc", "copy", "start") != F.col("first")))
-    return spans.unionByName(later.select("doc", "copy", "start", (F.col("start") + length).alias("end")))
+    equal = Window.partitionBy("key", "whole")
+    around, spans = surroundings(texts, open_anchors, length), []
+    while True:
+        place = F.struct("doc", "copy", "start")
+        around = around.withColumn("whole", F.xxhash64("bytes")).withColumns({
+            "first": F.row_number().over(equal.orderBy("doc", "copy", "start")) == 1, "moved": place != F.min(place).over(equal)})
+        # Text that repeats itself gives the same place again and again.
+        around = around.where("first or moved").drop("moved")
+        around = around.withColumn("places", F.count_if("first").over(Window.partitionBy("key"))).where("places > 1 or not first")
+        around = materialize(around.withColumns({"end": F.col("start") + F.length("bytes"), "bytes": F.when(F.col("first"), F.col("bytes"))}), "surroundings")
+        spans.append(around.where("not first").select("doc", "copy", "start", "end"))
+        few = around.where(F.col("first") & (F.col("places") <= GROUP_PLACES)).select("key", "doc", "copy", "start", "bytes")
+        spans.append(few.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, copy int, start long, end long"))
+        crowded = around.where(F.col("first") & (F.col("places") > GROUP_PLACES))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, spans)
+        around = split_runs(crowded, length)
 
 
 def later_spans(rows: list[tuple], length: int) -> pa.RecordBatch:

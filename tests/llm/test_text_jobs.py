@@ -92,8 +92,14 @@ def test_overlap_equals_direct_search(spark, odd_docs):
     assert benchmark_hits(odd_docs, spark.createDataFrame([], "item_id string, text string")).count() == odd_docs.count()
 
 
-def test_repeats_equal_direct_search(odd_docs):
-    docs = odd_docs.unionByName(odd_docs.where("doc_id is null"))
+@pytest.mark.parametrize("places", [4_000, 2])
+def test_repeats_equal_direct_search(spark, odd_docs, monkeypatch, places):
+    """Passages in other surroundings everywhere, at the ends of texts too; few places may be compared at once."""
+    monkeypatch.setattr("courselake.llm.repeats.GROUP_PLACES", places)
+    passage, draw = words(30, 50), random.Random(31)
+    texts = [(words(100 + i, 9) * draw.randrange(2) + passage[draw.randrange(90):][:draw.randrange(90, 300)] + words(200 + i, 7) * draw.randrange(2)) for i in range(60)]
+    docs = odd_docs.unionByName(odd_docs.where("doc_id is null")).unionByName(
+        spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"), allowMissingColumns=True)
     order = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
     rows = remove_repeats(docs).withColumn("order", order).collect()
     assert len(rows) == docs.count()
