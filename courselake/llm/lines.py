@@ -82,8 +82,13 @@ def _hashes(key: Column) -> Column:
 
 
 def in_many_documents(lines: DataFrame, min_docs: int) -> DataFrame:
-    """The rows of ``lines`` whose hash at least ``min_docs`` rows carry."""
-    return lines.join(lines.groupBy(*KEY).count().where(F.col("count") >= min_docs).select(*KEY), KEY, "left_semi")
+    """The rows of ``lines`` whose hash at least ``min_docs`` rows carry.
+
+    Those hashes are written first. So Spark knows their size, broadcasts them if they are
+    few, and can otherwise split the rows of a hash that very many documents have.
+    """
+    many = lines.groupBy(*KEY).count().where(F.col("count") >= min_docs).select(*KEY)
+    return lines.join(materialize(many, "frequent-lines"), KEY, "left_semi")
 
 
 def index_kept_lines(common: DataFrame, batches: int) -> LineRuns:
