@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from courselake.session import materialize
 
-#: Smallest anchor hashes kept as a short summary beside the fingerprint.
-SKETCH_SIZE = 64
 #: Letters of a piece, and of the longest word that is cut into pieces end to end.
 PIECE, LONGEST_WORD = 4, 16
 #: A letter of a word; naming ASCII first halves the time. Thai, Lao, Burmese, Khmer, Japanese and Chinese are
@@ -57,21 +55,20 @@ def anchors(text: Column) -> Column:
     return bind(bind(pairs, chosen), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
 
 
-def sketch_text(found: Column) -> Column:
-    """The smallest distinct hashes of some anchors, 16 hexadecimal digits for each."""
-    hashes = F.slice(F.array_sort(F.array_distinct(found["hash"])), 1, SKETCH_SIZE)
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
-
-
 def links(found: Column) -> Column:
-    """Each anchor with the one after it and how far apart they are, as distinct hashes."""
+    """Each anchor with the one after it and how far apart they are, as distinct hashes of 32 bits."""
     def link(anchor: Column, i: Column) -> Column:
         after = F.get(found, i + 1)
-        return F.xxhash64(anchor["hash"], after["hash"], after["at"] - anchor["at"])
+        return F.xxhash64(anchor["hash"], after["hash"], after["at"] - anchor["at"]).bitwiseAND(F.lit(0xFFFFFFFF))
 
     return F.array_distinct(F.transform(found, link))
 
 
+def fingerprint(found: Column) -> Column:
+    """Links as text, eight hexadecimal digits for each."""
+    return F.array_join(F.transform(found, lambda link: F.lpad(F.hex(link), 8, "0")), "")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """The share of links two texts have in common, from 0 to 1.
 
@@ -104,10 +101,10 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Fingerprint every text and an edited copy of it, and say how alike they look.
 
     The copy's last quarter is replaced by as many characters from the start of the next
-    document, or all of it. Columns: the id, ``n_chars``, ``edited_sha256``; ``anchors`` and
-    ``edited_anchors``, all anchors with their places; ``fingerprint`` and
-    ``edited_fingerprint``, a short summary of them; ``near_edited`` and ``near_next``, from
-    all anchors. Null texts are empty; null ids come first; rows that repeat an id follow
+    document, or all of it. Columns: the id, ``n_chars``, ``edited_sha256``; ``anchors``, with
+    their places; ``fingerprint`` and ``edited_fingerprint``, every pair of neighbouring
+    anchors in eight digits; ``near_edited`` and ``near_next``, the share of these that two
+    fingerprints have in common. Null texts are empty; null ids come first; rows that repeat an id follow
     each other. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -119,7 +116,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = rows.withColumns({"links": links(F.col("own")), "edited_links": links(F.col("edited.anchors")), "next_links": links(F.col("following"))})
     return rows.select(
         F.col("id").alias(id_col), "n_chars", F.col("edited.sha").alias("edited_sha256"),
-        F.col("own").alias("anchors"), F.col("edited.anchors").alias("edited_anchors"),
-        sketch_text(F.col("own")).alias("fingerprint"), sketch_text(F.col("edited.anchors")).alias("edited_fingerprint"),
+        F.col("own").alias("anchors"), fingerprint(F.col("links")).alias("fingerprint"),
+        fingerprint(F.col("edited_links")).alias("edited_fingerprint"),
         likeness(F.col("links"), F.col("edited_links")).alias("near_edited"),
         likeness(F.col("links"), F.col("next_links")).alias("near_next"))
