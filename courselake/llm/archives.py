@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.shipping import ship_by_value
-from courselake.llm.files import open_store, write_new
+from courselake.llm.files import open_store, spread, write_new
 from courselake.session import fresh_dir, materialize
 
 #: Payloads below this size are stored again rather than referred to.
@@ -30,6 +30,8 @@ LEAST_SHARED_BYTES = 100
 #: Uncompressed size at which a task starts its next archive.
 ARCHIVE_BYTES = 256 << 20
 BLOCK_CAPTURES = 1000
+#: Index blocks that a task reads back.
+BLOCKS_PER_TASK = 4
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CAPTURE = "key string, uri string, at long, size long"
 
@@ -194,7 +196,7 @@ def read_archives(directory: DataFrame, with_payload: bool = True) -> DataFrame:
                     rows.append(parse_record(gzip.decompress(file.read_at(size, at))))
                 yield pa.RecordBatch.from_arrays([pa.array([r[name] for r in rows], kind) for name, kind in kinds.items()], list(kinds))
 
-    return directory.select("uri", "at", "size").repartition("uri", "at").mapInArrow(read, schema)
+    return spread(directory.select("uri", "at", "size"), BLOCKS_PER_TASK).mapInArrow(read, schema)
 
 
 class CaptureIndex:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame
 
 from courselake.functions.shipping import ship_by_value
 
@@ -14,6 +15,14 @@ def open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(uri)
 
 
+def spread(rows: DataFrame, per_task: int = 1) -> DataFrame:
+    """A short list of large pieces of work, dealt to tasks by their number.
+
+    Spark would merge the partitions of so few bytes into one if it chose their number.
+    """
+    return rows.repartition(-(-rows.count() // per_task) or 1)
+
+
 def write_new(folder: str, stem: str, suffix: str, data: bytes) -> str:
     """Write ``data`` to a name no other task attempt can take; returns its full URI.
 

@@ -164,12 +164,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 def score_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with the probability that each whole text is good; null texts count as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values: workers unpickle them without this package.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
         x = np.array([text_features(t) for t in text], float).reshape(-1, len(FEATURES))
-        return pd.Series(shared.value.score(x))
+        return pd.Series(AdditiveModel(**shared.value).score(x))
 
     return docs.withColumn(score_col, score(F.col(text_col).cast("binary")))
 

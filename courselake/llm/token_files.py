@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.shipping import ship_by_value
-from courselake.llm.files import open_store, write_new
+from courselake.llm.files import open_store, spread, write_new
 from courselake.llm.tokens import ID_TYPE, tokenizer_spec, word_ids
 from courselake.session import fresh_dir, materialize
 
@@ -159,8 +159,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     pa.array([ids[4 * a:4 * b] for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    spread = files.select("uri", "start").repartition(F.col("uri"))
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return spread(files.select("uri", "start")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def open_token_file(spark: SparkSession, uri: str) -> TokenFile:

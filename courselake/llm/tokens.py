@@ -73,7 +73,6 @@ def word_ids(spec: Broadcast) -> WordIds:
     if key not in kept:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = tokenizers.Tokenizer.from_str(spec.value)
-        tokenizer.encode_special_tokens = True
         kept.clear()
         kept[key] = WordIds(tokenizer)
     return kept[key]

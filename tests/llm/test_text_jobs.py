@@ -33,14 +33,13 @@ def odd_docs(spark):
     """Nulls, empty and long texts, copies, a repeated row, and columns named like results."""
     long = words(1, 300)
     texts = [(1, long), (2, long), (3, long.replace(" ", "  ", 5) + " end"), (4, None), (5, ""), (6, "a\n \n b   c \t d"),
-             (7, words(2, 60) + long[200:900]), (8, "x" * 3000), (9, "!!! ???"), (None, words(3, 40)), (10, words(4, 20_000)),
+             (7, words(2, 60) + long[200:900]), (8, "x" * 3000), (9, "!!! ???"), (11, "a <|endoftext|> b<|endoftext|>\n <|endoftext|>"), (12, "<|endoftext|>"), (None, words(3, 40)), (10, words(4, 20_000)),
              (7, words(2, 60) + long[200:900]), (7, words(5, 50))]
     return spark.createDataFrame([(i, t, "s", "o", "c", "p", "n") for i, t in texts], DOCS)
 
 
 def ids_of(text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -159,6 +158,23 @@ def test_fingerprints(odd_docs):
     assert by_id[10].near_edited > 0.5 > by_id[10].near_next
 
 
+def test_likeness_follows_from_the_fingerprints(odd_docs):
+    """All of a fingerprint counts, so two of them are enough to compare texts."""
+    for r in compare_with_edits(odd_docs).collect():
+        a, b = ({text[i:i + 8] for i in range(0, len(text), 8)} for text in (r.fingerprint, r.edited_fingerprint))
+        assert r.near_edited == pytest.approx(2 * len(a & b) / (len(a) + len(b)))
+
+
+def test_many_files_are_read_by_many_tasks(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr("courselake.llm.token_files.FILE_TOKENS", 300)
+    files = write_token_files(odd_docs)
+    assert read_token_files(files).select(F.spark_partition_id()).distinct().count() > 5 and files.count() >= 8
+    monkeypatch.setattr("courselake.llm.archives.BLOCK_CAPTURES", 10)
+    pages = spark.range(400).selectExpr("id AS page_id", "'http://a.org/' || id AS url", "'text ' || id AS html")
+    records = read_archives(write_archives(pages))
+    assert records.select(F.spark_partition_id()).distinct().count() > 5 and records.count() == 400
+
+
 def test_long_texts_share_one_passage(spark):
     passage = words(20, 60)
     texts = [f"{words(21, 9_000)} {passage} {words(22, 500)}", f"{words(23, 300)} {passage} {words(24, 9_000)}"]
