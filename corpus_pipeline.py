@@ -13,11 +13,15 @@ from courselake.llm.contamination import benchmark_hits
 from courselake.llm.jobs import held_out, packing_plan
 from courselake.llm.near_duplicates import keep_one_per_class
 from courselake.llm.quality import ACCEPT_FROM, fit_quality, score_quality
-from courselake.llm.repeats import remove_repeats
+from courselake.llm.repeats import remove_repeats, whole_characters
 from courselake.session import materialize
 from courselake.tables import load
 
 
+#: ASCII letters and digits and characters beyond ASCII, as the search for benchmark passages takes words.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = fit_quality(docs, load(spark, sf_dir, "labels").where(~held_out()))
@@ -30,15 +34,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that occurred earlier; a character cut in two goes as a whole."""
+    """Cut passages of 100 bytes or more that occurred earlier; texts without any stay as they are."""
     cut = remove_repeats(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return cut.withColumn("text", whole_characters("text", "spans")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words in a row of a benchmark item."""
-    return benchmark_hits(docs, load(spark, sf_dir, "benchmark")).where(F.size("overlap.hit") == 0).drop("overlap")
+    """Drop documents that repeat ten words in a row of a benchmark item; shorter items drop none."""
+    items = load(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(WORD)) >= 10)
+    return benchmark_hits(docs, items).where(F.size("overlap.hit") == 0).drop("overlap")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
