@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -12,7 +12,7 @@ from courselake.llm.contamination import _WORD_BYTES
 _RANDOM = np.random.default_rng(20_240_601).integers(1, 2 ** 63, 256, np.uint64) | np.uint64(1)
 _BASE, _STEP = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 #: Bytes of text hashed at once; a longer text is taken alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -40,7 +40,7 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mixed((total[ends] - total[starts]) * inverse[starts]), starts - 1
 
 
-def shingle_sets(texts: list[bytes | None], size: int = 5) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def shingle_sets(texts: Iterable[bytes | None], size: int = 5) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct shingle hashes of every text, ascending, and how often each occurs.
 
     A shingle is ``size`` words in a row; a text of fewer words is one shingle, and one
