@@ -46,7 +46,7 @@ def frequency_weights(docs: DataFrame) -> np.ndarray:
         slots, texts = np.zeros(FREQUENCY_SLOTS, np.int64), 0
         for batch in batches:
             texts += batch.num_rows
-            for shingles, _ in shingle_sets(map(pa.Scalar.as_py, batch.column(0))):
+            for shingles, _ in shingle_sets(text.as_py() for text in batch.column(0)):
                 slots[(shingles % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)] += 1
         used = np.flatnonzero(slots)
         yield pa.RecordBatch.from_pydict({"slot": np.append(used, -1), "n": np.append(slots[used], texts)})
@@ -101,7 +101,7 @@ def signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
         sampler = ConsistentSampler()
         for batch in batches:
             samples, bands = [], []
-            for shingles, counts in shingle_sets(map(pa.Scalar.as_py, batch.column(2))):
+            for shingles, counts in shingle_sets(text.as_py() for text in batch.column(2)):
                 drawn = sampler.draw(shingles, set_weights(shingles, counts, rarity.value)) if len(shingles) else None
                 samples.append(b"" if drawn is None else drawn.astype("<u2").tobytes())
                 if drawn is None:
