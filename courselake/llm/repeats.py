@@ -14,11 +14,10 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from courselake.functions.shipping import ship_by_value
 from courselake.llm.shingles import _BASE, _RANDOM, mixed
@@ -270,19 +269,6 @@ def later_spans(rows: list[tuple], length: int) -> pa.RecordBatch:
                                        pa.array(start[of] + end)], ["doc", "copy", "start", "end"])
 
 
-@F.pandas_udf(StringType())
-def whole_characters(text: pd.Series, spans: pd.Series) -> pd.Series:
-    """Texts without some spans of their UTF-8 bytes; a character cut in two goes as a whole."""
-    def rest(text: str | None, spans: list) -> str | None:
-        if not len(spans):
-            return text
-        data = text.encode()
-        edges = [0, *(edge for s in spans for edge in (s["start"], s["end"])), len(data)]
-        return "".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2], strict=True))
-
-    return pd.Series([rest(t, s) for t, s in zip(text, spans, strict=True)], dtype=object)
-
-
 def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` with ``_doc``, ``_copy`` and ``_text`` bytes, where ``_copy`` tells different texts of one id apart.
 
@@ -299,15 +285,17 @@ def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "_copy", F.coalesce("_copy", F.lit(0))).drop("_hash")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
+                   whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``spans`` (start and end of every removed run of bytes) and ``kept`` (the bytes left).
 
     A byte goes if a string of ``length`` bytes over it also starts earlier: in a document
     with a smaller id, or before it in the same one. Repeats are judged on the texts as
-    given. Null texts are empty; null ids come first. Rows that share id and text count as
-    one document and get equal results; different texts of one id are ordered by a hash.
-    Columns named ``spans`` and ``kept`` are replaced, all others stay; names that start
-    with ``_`` are for this function's own use.
+    given. With ``whole_characters`` a UTF-8 character cut in two is not kept in part. Null
+    texts are empty; null ids come first. Rows that share id and text count as one document
+    and get equal results; different texts of one id are ordered by a hash. Columns named
+    ``spans`` and ``kept`` are replaced, all others stay; names that start with ``_`` are for
+    this function's own use.
     """
     rows = numbered(docs.drop("spans", "kept"), id_col, text_col)
     texts = rows.select(F.col("_doc").alias("doc"), F.col("_copy").alias("copy"), F.col("_text").alias("text"))
@@ -335,7 +323,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                     else:
                         merged.append({"start": start, "end": end})
                 bounds = [0, *(edge for s in merged for edge in (s["start"], s["end"])), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)))
+                parts = [text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)]
+                if whole_characters and merged:
+                    parts = [part.decode(errors="ignore").encode() for part in parts]
+                kept.append(b"".join(parts))
                 spans.append(merged)
             rest = [i for i, name in enumerate(batch.schema.names) if name not in ("_text", "_found")]
             yield pa.RecordBatch.from_arrays(

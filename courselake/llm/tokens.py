@@ -15,7 +15,7 @@ from courselake.functions.shipping import ship_by_value
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: Words whose ids one Python worker remembers, about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 ID_TYPE = np.dtype("<u4")
 
 #: A space inside a longer run of white space; such runs must stay in one piece.
