@@ -13,7 +13,7 @@ from courselake.llm.contamination import benchmark_hits
 from courselake.llm.jobs import held_out, packing_plan
 from courselake.llm.near_duplicates import keep_one_per_class
 from courselake.llm.quality import ACCEPT_FROM, fit_quality, score_quality
-from courselake.llm.repeats import remove_repeats, whole_characters
+from courselake.llm.repeats import remove_repeats
 from courselake.session import materialize
 from courselake.tables import load
 
@@ -35,8 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occurred earlier; texts without any stay as they are."""
-    cut = remove_repeats(docs)
-    return cut.withColumn("text", whole_characters("text", "spans")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cut = remove_repeats(docs, whole_characters=True)
+    text = F.when(F.size("spans") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
