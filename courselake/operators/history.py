@@ -9,6 +9,7 @@ from courselake import schemas
 from courselake.operators.catalog import flatten_sections
 from courselake.sources.catalog import REQUEST_KEY, usable_package_response
 
+SNAPSHOT_KEY = [*REQUEST_KEY, "fetched_at"]
 STATE = ["status", "available_seats", "waitlist_total", "capacity", "enrolled"]
 
 
@@ -18,11 +19,21 @@ def _usable(responses: DataFrame, polls: DataFrame) -> DataFrame:
     return landed.where(usable_package_response(F.col("ok"), F.col("body")))
 
 
-def last_packages(responses: DataFrame, polls: DataFrame) -> DataFrame:
-    """The packages in each request key's last snapshot, with their ``position``."""
+def last_snapshots(responses: DataFrame, polls: DataFrame) -> DataFrame:
+    """The last usable response of each request key; ``polled`` is 1 if it is among ``polls``."""
     last = _usable(responses, polls).groupBy(*REQUEST_KEY).agg(
         F.max(F.struct("fetched_at", "response_id", "polled", "body")).alias("w"))
-    return last.select(*REQUEST_KEY, F.posexplode(F.from_json("w.body", schemas.PACKAGE_ARRAY)).alias("position", "pkg"))
+    return last.select(*REQUEST_KEY, "w.*")
+
+
+def packages_of(snapshots: DataFrame) -> DataFrame:
+    """The packages that ``snapshots`` hold, with their ``position``."""
+    return snapshots.select(*REQUEST_KEY, F.posexplode(F.from_json("body", schemas.PACKAGE_ARRAY)).alias("position", "pkg"))
+
+
+def last_packages(responses: DataFrame, polls: DataFrame) -> DataFrame:
+    """The packages in each request key's last snapshot, with their ``position``."""
+    return packages_of(last_snapshots(responses, polls))
 
 
 def package_snapshots(responses: DataFrame, polls: DataFrame) -> DataFrame:
@@ -31,24 +42,31 @@ def package_snapshots(responses: DataFrame, polls: DataFrame) -> DataFrame:
     At equal times the highest response id counts, and of equal ids the poll's.
     """
     usable = _usable(responses, polls)
-    return usable.groupBy(*REQUEST_KEY, "fetched_at").agg(F.max(F.struct("response_id", "polled", "body")).alias("w")).select(
-        *REQUEST_KEY, "fetched_at", F.col("w.body").alias("body"))
+    return usable.groupBy(*SNAPSHOT_KEY).agg(F.max(F.struct("response_id", "polled", "body")).alias("w")).select(*SNAPSHOT_KEY, "w.*")
 
 
-def package_status_history(snapshots: DataFrame) -> DataFrame:
+def snapshot_states(snapshots: DataFrame) -> DataFrame:
+    """The state of every package in every snapshot, without the bodies.
+
+    The first of repeated packages counts. A snapshot always has a row without a
+    ``section_id`` if no package in it has one, so that it still ends what came before.
+    """
+    source = ["fetched_at", "response_id", "polled"]
+    packages = snapshots.select(*REQUEST_KEY, *source, F.posexplode_outer(F.from_json("body", schemas.PACKAGE_ARRAY)).alias("position", "pkg"))
+    return flatten_sections(packages, *source).groupBy(*REQUEST_KEY, *source, "section_id").agg(
+        F.min_by(F.struct(*STATE), "position").alias("state"))
+
+
+def status_runs(states: DataFrame) -> DataFrame:
     """One row per longest run of consecutive snapshots that hold a package in one state.
 
     ``valid_to`` is the time of the key's next snapshot after the run, null if there is
-    none. A snapshot without the package ends its run. Only times, not bodies, are
-    ordered per key.
+    none. A snapshot without the package ends its run.
     """
     in_time = Window.partitionBy(*REQUEST_KEY).orderBy("fetched_at")
-    times = snapshots.select(*REQUEST_KEY, "fetched_at", F.row_number().over(in_time).alias("turn"),
-                             F.lead("fetched_at").over(in_time).alias("next_at"))
-    packages = snapshots.select(*REQUEST_KEY, "fetched_at", F.posexplode(F.from_json("body", schemas.PACKAGE_ARRAY)).alias("position", "pkg"))
-    states = flatten_sections(packages, "fetched_at").where(F.col("section_id").isNotNull())
-    states = states.groupBy(*REQUEST_KEY, "section_id", "fetched_at").agg(
-        F.min_by(F.struct(*STATE), "position").alias("state")).join(times, [*REQUEST_KEY, "fetched_at"])
+    times = states.select(*SNAPSHOT_KEY).distinct().select(
+        *SNAPSHOT_KEY, F.row_number().over(in_time).alias("turn"), F.lead("fetched_at").over(in_time).alias("next_at"))
+    states = states.where(F.col("section_id").isNotNull()).join(times, SNAPSHOT_KEY)
 
     of_package = Window.partitionBy(*REQUEST_KEY, "section_id").orderBy("turn")
     goes_on = (F.lag("turn").over(of_package) == F.col("turn") - 1) & (F.lag("state").over(of_package) == F.col("state"))
@@ -58,6 +76,11 @@ def package_status_history(snapshots: DataFrame) -> DataFrame:
     ).select(*REQUEST_KEY, "section_id", "valid_from", "valid_to", "state.*")
 
 
+def package_status_history(snapshots: DataFrame) -> DataFrame:
+    """Every status that the packages in ``snapshots`` had, and from when to when."""
+    return status_runs(snapshot_states(snapshots))
+
+
 def seats_over_time(history: DataFrame) -> DataFrame:
     """Packages and seats per term and subject at the end of each day with a change.
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courselake.operators import catalog as catalog_ops
 from courselake.operators import history, linkage
 from courselake.operators import overviews as ops
 from courselake.plans.catalog import build_courses, build_sections, courses_with_grades
-from courselake.plans.common import inputs, output_dir, quarantine, store
+from courselake.plans.common import inputs, output_dir
 from courselake.plans.grades import build_course_grades
 from courselake.plans.teachers import build_section_ratings, build_profiles
+from courselake.sinks.history_store import add_to_history, read_history
 from courselake.sources import grades as grade_feeds
 from courselake.sources.rejects import package_rejects
+from courselake.streaming.merge import replace_keys
 
 
 def course_offering_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,15 +41,21 @@ def instructor_grade_profile(spark: SparkSession, base_dir: str, match_dir: str
                                         grade_feeds.grade_reports(responses), build_profiles(spark, base_dir))
 
 
-def package_status_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every status that enrollment packages had, rebuilt from all landed responses.
+def package_status_history(spark: SparkSession, base_dir: str, out_dir: str | None = None, since: datetime | None = None) -> DataFrame:
+    """Add what landed to the stored history of every status that enrollment packages had.
 
-    Responses that land late therefore find their place whatever the order of arrival.
+    With ``since``, only responses that landed then or later are read. Late ones find their
+    place whatever the order of arrival, and known ones change nothing.
     """
     out = output_dir(spark, out_dir, "package_status_history")
     responses, polls = inputs(spark, base_dir, "package_responses", "package_polls")
-    quarantine(package_rejects(responses).unionByName(package_rejects(polls, "package_polls")), out)
-    return store(history.package_status_history(history.package_snapshots(responses, polls)), f"{out}/package_status_history")
+    if since is not None:
+        new = F.col("landed_at") >= F.lit(str(since)).cast("timestamp_ntz")
+        responses, polls = responses.where(new), polls.where(new)
+    rejects = package_rejects(responses).unionByName(package_rejects(polls, "package_polls"))
+    replace_keys(rejects, f"{out}/rejects", ["source", "id"])
+    add_to_history(responses, polls, out)
+    return read_history(spark, out)
 
 
 def seats_over_time(spark: SparkSession, base_dir: str) -> DataFrame:

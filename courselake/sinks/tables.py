@@ -19,16 +19,22 @@ POINTER = "_CURRENT"
 VERSION_TIME = "%Y%m%dT%H%M%S%f"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf), p, jvm
 
 
-def _write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
+def new_version() -> str:
+    """An unused folder name that tells when it was made."""
+    return f"v-{datetime.now(UTC).strftime(VERSION_TIME)}-{uuid.uuid4().hex[:8]}"
+
+
+def write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Make ``version``, one line of text, what readers of the table find from now on."""
     sc = spark.sparkContext
-    fs, _, jvm = _fs(spark, table_dir)
+    fs, _, jvm = file_system(spark, table_dir)
     hadoop_fs = jvm.org.apache.hadoop.fs
     final = hadoop_fs.Path(f"{table_dir}/{POINTER}")
     staged = hadoop_fs.Path(f"{table_dir}/.{POINTER}-{uuid.uuid4().hex}")
@@ -44,7 +50,7 @@ def _write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """The folder name of the current version, or None for a table never loaded."""
-    fs, _, jvm = _fs(spark, table_dir)
+    fs, _, jvm = file_system(spark, table_dir)
     pointer = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
     if not fs.exists(pointer):
         return None
@@ -78,9 +84,9 @@ def replace_table(df: DataFrame, table_dir: str, run_ts: datetime | None = None,
         out = out.withColumn(created_at_col, F.lit(run_ts).cast("timestamp"))
     if cluster_by:
         out = out.sortWithinPartitions(*cluster_by)
-    version = f"v-{datetime.now(UTC).strftime(VERSION_TIME)}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     out.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
-    _write_pointer(spark, table_dir, version)
+    write_pointer(spark, table_dir, version)
     return version
 
 
@@ -90,7 +96,7 @@ def table_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     The current version and those of loads that never became current have no
     ``superseded_at``.
     """
-    fs, path, _ = _fs(spark, table_dir)
+    fs, path, _ = file_system(spark, table_dir)
     found = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v-"))
     times = [datetime.strptime(name.split("-")[1], VERSION_TIME) for name in found]
     current = current_version(spark, table_dir)

@@ -99,7 +99,7 @@ def hourly_rate_stream(responses: DataFrame, table_dir: str, checkpoint_dir: str
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.select(F.col("w.start").alias("window_start"), "responses", "failed", "usable")
-        replace_keys(rows, table_dir, ["window_start"], buckets=8)
+        replace_keys(rows, table_dir, ["window_start"])
 
     return _start(counts, upsert, checkpoint_dir, "hourly_rate", available_now)
 
