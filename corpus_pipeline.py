@@ -47,8 +47,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 1,024 tokens."""
-    return packing_plan(docs)
+    """Pack what is left into sequences of 1,024 tokens.
+
+    Workers live on after a stage with all they remember, so fewer words are kept here.
+    """
+    return packing_plan(docs, remembered_words=100_000)
 
 
 STAGES = [

@@ -55,9 +55,9 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_plan(load(spark, sf_dir, "documents"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    return pack_documents(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+def packing_plan(docs: DataFrame, **options: int) -> DataFrame:
+    """Where each piece of each document goes, with a checksum in place of its ids; ``options`` are those of ``pack_documents``."""
+    return pack_documents(docs, **options).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                                        "doc_tokens", "sequence_id", "offset")
 
 

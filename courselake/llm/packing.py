@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.shipping import ship_by_value
-from courselake.llm.tokens import ID_TYPE, tokenizer_spec, word_ids
+from courselake.llm.tokens import ID_TYPE, REMEMBERED_WORDS, tokenizer_spec, word_ids
 
 #: Tokens packed together; bounds a task's memory whatever the size of its partition.
 BLOCK_TOKENS = 1 << 20
@@ -51,7 +51,7 @@ def place_pieces(lengths: np.ndarray, capacity: int, quadratic: float = 1.0) ->
 
 
 def pack_documents(docs: DataFrame, max_tokens: int = 1024, end_id: int = 0, tokenizer: str | None = None,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """One row per piece of a document: where it lies and its token ids.
 
     Every document's ids are followed by ``end_id``, so a null or empty text is that
@@ -59,7 +59,8 @@ def pack_documents(docs: DataFrame, max_tokens: int = 1024, end_id: int = 0, tok
     piece), ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in that sequence. Each partition is packed where it
     is read, in blocks, so nothing is shuffled; repeated rows are packed as often as
-    they occur, and rows with a null id keep it. Other columns are ignored.
+    they occur, and rows with a null id keep it. Other columns are ignored. Fewer
+    ``remembered_words`` save memory (see ``tokens``) and cost time, but change no ids.
     """
     spec = tokenizer_spec(docs.sparkSession, tokenizer)
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -67,7 +68,7 @@ def pack_documents(docs: DataFrame, max_tokens: int = 1024, end_id: int = 0, tok
     names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(spec)
+        words = word_ids(spec, remembered_words)
         first = TaskContext.get().partitionId() << 33
         ids, packed, tokens = [], [], 0
 

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from courselake.functions.shipping import ship_by_value
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-#: Words whose ids one Python worker remembers, about 200 bytes each.
+#: Words whose ids one Python worker remembers unless told otherwise, about 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
 ID_TYPE = np.dtype("<u4")
 
@@ -38,12 +38,13 @@ class WordIds(dict):
     def __init__(self, tokenizer: tokenizers.Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.most = REMEMBERED_WORDS
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self.most:
             self.clear()
         ids = self.encode(" " + word)
         if len(word) <= 64:
@@ -62,8 +63,8 @@ class WordIds(dict):
         return self.encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 
 
-def word_ids(spec: Broadcast) -> WordIds:
-    """This worker's tokenizer, kept between tasks.
+def word_ids(spec: Broadcast, remembered: int = REMEMBERED_WORDS) -> WordIds:
+    """This worker's tokenizer, kept between tasks; it remembers the ids of so many words.
 
     Task functions arrive with fresh globals, so the object hangs on the imported
     tokenizer module, which lives as long as the worker.
@@ -75,6 +76,7 @@ def word_ids(spec: Broadcast) -> WordIds:
         tokenizer = tokenizers.Tokenizer.from_str(spec.value)
         kept.clear()
         kept[key] = WordIds(tokenizer)
+    kept[key].most = remembered
     return kept[key]
 
 
