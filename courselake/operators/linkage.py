@@ -4,8 +4,8 @@ Exact matches are an equi-join of name variants to roster names. Fuzzy matching
 scores ``round(200 M / T)`` where M is the number of characters matched by gestalt
 (Ratcliff-Obershelp) matching of two normalized keys and T their total length.
 
-No all-pairs comparison is made. Keys meet on pairs of bigrams that stand at about the
-same places in both (keys are padded at both ends first). For a score of at least
+No all-pairs comparison is made. Keys meet on sets of three or four bigrams that stand at about
+the same places in both (keys are padded at both ends first). For a score of at least
 ``cutoff`` a pair of keys needs M >= (2 cutoff - 1) T / 400, and from that, in integers:
 
 * length:  400 * min(len_a, len_b) >= (2 cutoff - 1) * T
@@ -13,16 +13,25 @@ same places in both (keys are padded at both ends first). For a score of at leas
 * overlap: 400 * (aligned bigrams - 1) >= (6 cutoff - 403) * T, at least two
   (matched blocks separated by d unmatched characters keep at least M + 1 - d
   aligned bigrams, and d = T - 2M)
+* letters: at most len - M characters of a key are missing in the other
 * edits:   200 * levenshtein(a, b) <= (201 - 2 cutoff) * T
 
-If o bigrams are aligned, the two rarest of them are among the ``length - o + 2`` rarest of
-each key, counting all that are equally rare as the last. So each key joins on the pairs of
-these alone, and frequent bigrams never form big join groups. Survivors are scored by
-``difflib`` in an Arrow-batched pandas UDF.
+If o of a key's bigrams are aligned, the k rarest of them are among the ``length + 1 - o + k``
+rarest of each key, counting all that are equally rare as the last. So each key joins on the
+sets of k of these alone, and frequent bigrams never form big join groups. Each key also has
+k - 2 blanks that count as its most frequent bigrams, as short keys may share only two. All bounds are checked where
+keys meet, so that only pairs that pass them are written. These are scored by ``difflib`` in
+an Arrow-batched pandas UDF.
+
+The higher the cutoff, the fewer keys meet. As only the best match of a name counts, names
+are first matched at high cutoffs, and lower ones are left to names that found nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +45,8 @@ ship_by_value(__name__)
 
 PAD_START = "\u0002"
 PAD_END = "\u0003"
+#: Cutoffs tried before the one asked for, highest first.
+HIGH_CUTOFFS = (90, 85)
 
 
 def instructor_roster(instructors: DataFrame) -> DataFrame:
@@ -46,7 +57,7 @@ def instructor_roster(instructors: DataFrame) -> DataFrame:
     )
 
 
-def _exact_variants(variants: DataFrame, roster: DataFrame) -> DataFrame:
+def exact_variants(variants: DataFrame, roster: DataFrame) -> DataFrame:
     """The earliest variant of each ``id`` that is a roster name."""
     hits = variants.join(roster.select("roster_name"), variants["variant"] == roster["roster_name"], "inner")
     return hits.groupBy("id").agg(F.min(F.struct("variant_position", "roster_name")).alias("m")).select("id", "m.*")
@@ -54,7 +65,7 @@ def _exact_variants(variants: DataFrame, roster: DataFrame) -> DataFrame:
 
 def teacher_matches_exact(variants: DataFrame, roster: DataFrame) -> DataFrame:
     """Teachers with a variant equal to a roster name (case-sensitive), earliest variant."""
-    return _exact_variants(variants, roster).select("id", "roster_name", F.lit(100).alias("score"))
+    return exact_variants(variants, roster).select("id", "roster_name", F.lit(100).alias("score"))
 
 
 def gestalt_score(a: str, b: str) -> int:
@@ -77,65 +88,94 @@ def _check_cutoff(cutoff: int) -> None:
         raise ValueError("bigram blocking is complete only for cutoffs from 68 to 100")
 
 
+def _set_size(cutoff: int) -> int:
+    """How many bigrams keys meet on: the more they must share, the larger sets stay few."""
+    return 4 if cutoff >= 90 else 3
+
+
 def _rare_count(length: Column, cutoff: int) -> Column:
-    """How many of a key's rarest bigrams hold two that any partner shares."""
+    """How many of a key's rarest bigrams hold a whole set that any partner shares."""
     shortest_partner = F.ceil(length * F.lit(2 * cutoff - 1) / F.lit(401 - 2 * cutoff))
     min_overlap = F.ceil((length + shortest_partner) * F.lit(6 * cutoff - 403) / F.lit(400)) + 1
-    return F.greatest(length + 3 - min_overlap, F.lit(2)).cast("int")
+    size = _set_size(cutoff)
+    return F.greatest(length + 1 + size - min_overlap, F.lit(size)).cast("int")
 
 
-def _bigram_pairs(rare: Column) -> Column:
-    """Each two of a key's rare bigrams, the rarer one first, with their places."""
-    def with_later(one: Column, i: Column) -> Column:
-        return F.transform(F.slice(rare, i + 2, F.size(rare)), lambda other: F.struct(
-            one["gram"].alias("gram"), other["gram"].alias("gram2"), one["at"].alias("at"), other["at"].alias("at2")))
+def _placed_bigrams(keys: DataFrame, block_by: list[str]) -> DataFrame:
+    padded = F.concat(F.lit(PAD_START), "key", F.lit(PAD_END))
+    grams = F.transform(F.sequence(F.lit(1), F.length("key") + 1), lambda i: F.substring(padded, i, 2))
+    return keys.select(*block_by, "key", F.posexplode(grams).alias("at", "gram"))
 
-    return F.flatten(F.transform(rare, with_later))
 
+def _letters(key: Column) -> Column:
+    """A bitmap of the characters in ``key``."""
+    return F.aggregate(F.split(key, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
 
-def rare_bigram_pairs(keys: DataFrame, block_by: list[str], cutoff: int) -> DataFrame:
-    """The bigram pairs on which the ``key`` of each ``side`` can meet a partner."""
-    padded = F.concat(F.lit(PAD_START), "key", F.lit(PAD_END))
-    grams = F.transform(F.sequence(F.lit(1), F.length("key") + 1), lambda i: F.substring(padded, i, 2))
-    placed = keys.select(*block_by, "side", "key", F.posexplode(grams).alias("at", "gram"))
-    frequency = placed.groupBy(*block_by, "gram").agg(F.count("*").alias("n"))
-    found = placed.join(frequency, [*block_by, "gram"]).groupBy(*block_by, "side", "key").agg(
-        F.array_sort(F.collect_list(F.struct("n", "gram", "at"))).alias("grams"))
+
+def rare_bigram_sets(keys: DataFrame, frequency: DataFrame, block_by: list[str], cutoff: int) -> DataFrame:
+    """The bigram sets (``grams``, rarest first, with places ``at0``, ...) on which each ``key`` can meet a partner.
+
+    Each also has a bitmap of the key's ``letters``.
+    ``frequency`` has the count ``n`` of every ``gram``.
+    """
+    size = _set_size(cutoff)
+    placed = _placed_bigrams(keys, block_by).join(frequency, [*block_by, "gram"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    blank = F.struct(F.lit(2 ** 63 - 1).alias("n"), F.lit("").alias("gram"), F.lit(0).alias("at"))
+    found = placed.groupBy(*block_by, "key").agg(F.array_sort(F.collect_list(F.struct("n", "gram", "at"))).alias("grams")).withColumn(
+        "grams", F.concat("grams", F.array_repeat(blank, size - 2)))
     last = F.get("grams", F.least(_rare_count(F.length("key"), cutoff), F.size("grams")) - 1)
     rare = F.filter("grams", lambda g: F.struct(g["n"], g["gram"]) <= F.struct(last["n"], last["gram"]))
-    return found.select(*block_by, "side", "key", rare.alias("rare")).select(
-        *block_by, "side", "key", F.explode(_bigram_pairs(F.col("rare"))).alias("pair")).select(*block_by, "side", "key", "pair.*")
-
-
-def candidate_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int, block_by: list[str]) -> DataFrame:
-    """Distinct (tkey, rkey) pairs that share two rare bigrams at about the same places."""
-    keys = teacher_keys.select(*block_by, F.lit(0).alias("side"), F.col("tkey").alias("key")).unionByName(
-        roster_keys.select(*block_by, F.lit(1).alias("side"), F.col("rkey").alias("key"))).distinct()
-    pairs = materialize(rare_bigram_pairs(keys, block_by, cutoff), "bigram-pairs")
-    places = ["at", "at2"]
-    left = pairs.where("side = 0").drop("side").withColumnsRenamed({"key": "tkey", **{p: f"t{p}" for p in places}})
-    right = pairs.where("side = 1").drop("side").withColumnsRenamed({"key": "rkey", **{p: f"r{p}" for p in places}})
-    a, b = F.length("tkey"), F.length("rkey")
+    sets = found.select(*block_by, "key", _letters(F.col("key")).alias("letters"), rare.alias("rare"), F.lit("").alias("grams"), F.lit(-1).alias("turn"))
+    for i in range(size):
+        sets = sets.select("*", F.posexplode("rare").alias("next", "one")).where("next > turn").select(
+            *block_by, "key", "letters", "rare", F.concat("grams", "one.gram").alias("grams"), F.col("next").alias("turn"),
+            *[f"at{j}" for j in range(i)], F.col("one.at").alias(f"at{i}"))
+    return sets.drop("rare", "turn")
+
+
+def _dealt(keys: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows in as many tasks as shuffles have: few bytes of keys meet very many partners."""
+    return keys.select(*columns).repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns).distinct()
+
+
+def bigram_frequency(roster_keys: DataFrame, block_by: list[str]) -> DataFrame:
+    """How often each bigram stands in the ``rkey`` column."""
+    return _placed_bigrams(roster_keys.withColumnRenamed("rkey", "key"), block_by).groupBy(*block_by, "gram").agg(F.count("*").alias("n"))
+
+
+def candidate_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, frequency: DataFrame, cutoff: int, block_by: list[str]) -> DataFrame:
+    """Distinct (tkey, rkey) pairs that share a set of rare bigrams at about the same places and pass all bounds."""
+    tkeys = _dealt(teacher_keys.withColumnRenamed("tkey", "key"), [*block_by, "key"])
+    rkeys = _dealt(roster_keys.withColumnRenamed("rkey", "key"), [*block_by, "key"])
+    places = range(_set_size(cutoff))
+    left = materialize(rare_bigram_sets(tkeys, frequency, block_by, cutoff), "bigram-sets").withColumnsRenamed(
+        {"key": "tkey", "letters": "tletters", **{f"at{i}": f"tat{i}" for i in places}})
+    right = rare_bigram_sets(rkeys, frequency, block_by, cutoff).withColumnRenamed("key", "rkey")
+    a, b, t, r = F.length("tkey"), F.length("rkey"), F.col("tletters"), F.col("letters")
     matched = F.ceil((a + b) * F.lit(2 * cutoff - 1) / F.lit(400))
     apart = F.greatest(a, b) - matched
-    met = left.join(right, [*block_by, "gram", "gram2"]).where(
-        (F.least(a, b) >= matched) & (F.abs(F.col("tat") - F.col("rat")) <= apart) & (F.abs(F.col("tat2") - F.col("rat2")) <= apart))
-    return met.select(*block_by, "tkey", "rkey").distinct()
+    near = reduce(and_, [F.abs(F.col(f"tat{i}") - F.col(f"at{i}")) <= apart for i in places])
+    known = (F.bit_count(t.bitwiseAND(F.bitwise_not(r))) <= a - matched) & (F.bit_count(r.bitwiseAND(F.bitwise_not(t))) <= b - matched)
+    edits = F.floor((a + b) * F.lit(201 - 2 * cutoff) / F.lit(200)).cast("int")
+    met = left.join(right, [*block_by, "grams"]).where(
+        (F.least(a, b) >= matched) & known & near & (F.call_function("levenshtein", "tkey", "rkey", edits) >= 0))
+    return _dealt(met, [*block_by, "tkey", "rkey"])
 
 
 def fuzzy_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int = 80,
-                block_by: list[str] | tuple = ()) -> DataFrame:
+                block_by: list[str] | tuple = (), frequency: DataFrame | None = None) -> DataFrame:
     """Scored (tkey, rkey) pairs with score >= cutoff, found without an all-pairs scan.
 
     ``teacher_keys`` has column ``tkey`` and ``roster_keys`` column ``rkey`` (plus
-    any ``block_by`` columns on both); keys must be non-empty.
+    any ``block_by`` columns on both); keys must be non-empty. ``frequency`` is the
+    roster's :func:`bigram_frequency`, if known.
     """
     _check_cutoff(cutoff)
     block_by = list(block_by)
-    candidates = materialize(candidate_pairs(teacher_keys, roster_keys, cutoff, block_by), "candidates")
-    edits = (F.length("tkey") + F.length("rkey")) * (201 - 2 * cutoff)
-    survivors = candidates.where(F.levenshtein("tkey", "rkey") * 200 <= edits)
-    scored = survivors.select(*block_by, "tkey", "rkey", _gestalt_udf("tkey", "rkey").alias("score"))
+    frequency = frequency or materialize(bigram_frequency(roster_keys, block_by), "bigrams")
+    candidates = candidate_pairs(teacher_keys, roster_keys, frequency, cutoff, block_by)
+    scored = candidates.select(*block_by, "tkey", "rkey", _gestalt_udf("tkey", "rkey").alias("score"))
     return scored.where(F.col("score") >= cutoff)
 
 
@@ -149,20 +189,26 @@ def best_matches(variants: DataFrame, roster: DataFrame, cutoff: int = 80, block
     block_by = list(block_by)
     variants = materialize(variants.select("id", *block_by, "variant_position", "variant"), "variants")
     roster = materialize(roster.select(*block_by, "roster_name"), "roster")
-    exact = materialize(_exact_variants(variants, roster), "exact-matches")
+    exact = materialize(exact_variants(variants, roster), "exact-matches")
     pending = variants.join(exact.select("id"), "id", "left_anti")
-    tkeys = pending.select("id", *block_by, match_key(F.col("variant")).alias("tkey")).where(F.col("tkey") != "")
+    tkeys = pending.select("id", *block_by, match_key(F.col("variant")).alias("tkey")).where(F.col("tkey") != "").distinct()
     rkeys = roster.select(*block_by, "roster_name", match_key(F.col("roster_name")).alias("rkey")).where(
         F.col("rkey") != ""
     )
-    representatives = rkeys.groupBy(*block_by, "rkey").agg(F.min("roster_name").alias("roster_name"))
-    pairs = materialize(
-        fuzzy_pairs(tkeys.select(*block_by, "tkey"), rkeys.select(*block_by, "rkey"), cutoff, block_by), "pairs"
-    )
-    named = pairs.join(representatives, [*block_by, "rkey"])
-    per_teacher = tkeys.select("id", *block_by, "tkey").distinct().join(named, [*block_by, "tkey"])
-    fuzzy = per_teacher.select("id", F.lit(None).cast("int").alias("variant_position"), "roster_name", "score")
-    return better_matches(exact.withColumn("score", F.lit(100)).unionByName(fuzzy))
+    representatives = materialize(rkeys.groupBy(*block_by, "rkey").agg(F.min("roster_name").alias("roster_name")), "roster-keys")
+    frequency = materialize(bigram_frequency(representatives, block_by), "bigrams")
+    found = exact.withColumn("score", F.lit(100))
+    for step in [*(c for c in HIGH_CUTOFFS if c > cutoff), cutoff]:
+        tkeys = materialize(tkeys, "pending")
+        if tkeys.isEmpty():
+            break
+        pairs = fuzzy_pairs(tkeys, representatives, step, block_by, frequency)
+        named = pairs.join(representatives, [*block_by, "rkey"]).join(tkeys, [*block_by, "tkey"])
+        fuzzy = materialize(better_matches(named.select("id", F.lit(None).cast("int").alias("variant_position"), "roster_name", "score")), "fuzzy-matches")
+        found = found.unionByName(fuzzy)
+        # Lower cutoffs would only add lower scores.
+        tkeys = tkeys.join(fuzzy.select("id"), "id", "left_anti")
+    return better_matches(found)
 
 
 def better_matches(found: DataFrame) -> DataFrame:

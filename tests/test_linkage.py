@@ -125,6 +125,20 @@ def test_blocked_matching_equals_brute_force(spark):
     assert got == want
 
 
+def test_low_cutoffs_are_left_to_names_without_a_close_match(spark, monkeypatch):
+    compared, fuzzy_pairs = {}, linkage.fuzzy_pairs
+
+    def record(teacher_keys, roster_keys, cutoff, *more):
+        compared[cutoff] = {r.tkey for r in teacher_keys.collect()}
+        return fuzzy_pairs(teacher_keys, roster_keys, cutoff, *more)
+
+    monkeypatch.setattr(linkage, "fuzzy_pairs", record)
+    # Names made up for the test.
+    got = _match(spark, ["Borlomi Pimsaken", "Zuka Denlevni"], ["Borlomi Pimsakn", "Quahun Torfel"])
+    assert got == {"t000": ("Borlomi Pimsakn", 97), "t001": ("", 0)}
+    assert compared[80] == {"denlevni zuka"}
+
+
 def test_plan_has_no_cartesian_product(spark):
     cleaned = _cleaned(spark, ["Ann Lee", "Bo Kim"])
     variants = teacher_ops.teacher_name_variants(cleaned)
