@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.names import name_variants
-from courselake.operators.linkage import best_matches, better_matches, with_matches
+from courselake.operators.linkage import best_matches, better_matches, exact_variants, with_matches
 from courselake.session import materialize
 from courselake.sinks.tables import current_version, read_table, replace_table
 
@@ -30,7 +30,8 @@ def refresh_matches(cleaned: DataFrame, roster: DataFrame, table_dir: str, cutof
     """Bring the table at ``table_dir`` up to date and return the match of every teacher in ``cleaned``.
 
     Names that are not in the table, and those whose roster name is gone, are matched with
-    the whole roster. All others only meet roster names that are new. The result equals
+    the whole roster. All others only meet roster names that are new, and names with an exact
+    match only look for an exact match of an earlier variant. The result equals
     matching everything anew with the same ``cutoff``; use one table for each cutoff.
     """
     spark = cleaned.sparkSession
@@ -45,8 +46,10 @@ def refresh_matches(cleaned: DataFrame, roster: DataFrame, table_dir: str, cutof
     valid = materialize(valid.select(*old.columns), "valid-matches")
     new_names = _missing(names, valid, "id")
     if not new_names.isEmpty() or not new_roster.isEmpty() or not gone.isEmpty() or old.count() > valid.count():
-        found = valid.where("roster_name is not null")
-        for wanted, against in ((new_names, roster), (valid.select("id"), new_roster)):
+        is_exact = F.col("variant_position").isNotNull()
+        earlier = exact_variants(_variants(valid.where(is_exact).select("id")), new_roster).withColumn("score", F.lit(100))
+        found = valid.where("roster_name is not null").unionByName(earlier)
+        for wanted, against in ((new_names, roster), (valid.where(~is_exact).select("id"), new_roster)):
             if not wanted.isEmpty() and not against.isEmpty():
                 found = found.unionByName(best_matches(_variants(wanted), against, cutoff))
         # Names without a match are stored too, so that they are not tried again.

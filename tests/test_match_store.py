@@ -50,6 +50,19 @@ def test_only_new_names_are_compared(spark, scratch, compared):
     assert run([], roster) == []
 
 
+def test_exact_matches_are_not_compared_with_new_roster_names(spark, scratch, compared):
+    def run(*roster):
+        compared.clear()
+        table = spark.createDataFrame([(r,) for r in roster], "roster_name string")
+        rows = match_store.refresh_matches(_cleaned(spark, ["Ann Bea Lee", "Bo Kim"]), table, f"{scratch}/matches").collect()
+        return sorted((r.full_name, r.best_course_match, r.match_score) for r in rows)
+
+    run("Ann Lee", "Bo Kim")
+    # The new name equals an earlier variant, so it is the better match.
+    assert run("Ann Lee", "Bo Kim", "Ann Bea Lee", "Bo Kimm") == [("Ann Bea Lee", "Ann Bea Lee", 100), ("Bo Kim", "Bo Kim", 100)]
+    assert compared == []
+
+
 def test_processed_teachers(spark, data_dir, scratch):
     base = f"{data_dir}/odd"
     rows = {r.id: r for r in teachers.build_teachers(spark, base, f"{scratch}/out", f"{scratch}/matches").collect()}
