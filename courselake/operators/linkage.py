@@ -4,34 +4,28 @@ Exact matches are an equi-join of name variants to roster names. Fuzzy matching
 scores ``round(200 M / T)`` where M is the number of characters matched by gestalt
 (Ratcliff-Obershelp) matching of two normalized keys and T their total length.
 
-No all-pairs comparison is made. Keys meet on sets of three or four bigrams that stand at about
-the same places in both (keys are padded at both ends first). For a score of at least
-``cutoff`` a pair of keys needs M >= (2 cutoff - 1) T / 400, and from that, in integers:
+Only names without an exact match are compared further. For a score of at least ``cutoff``
+a pair of keys needs M >= (2 cutoff - 1) T / 400, and from that, in integers:
 
 * length:  400 * min(len_a, len_b) >= (2 cutoff - 1) * T
-* places:  aligned characters are at most max(len_a, len_b) - M places apart
-* overlap: 400 * (aligned bigrams - 1) >= (6 cutoff - 403) * T, at least two
-  (matched blocks separated by d unmatched characters keep at least M + 1 - d
-  aligned bigrams, and d = T - 2M)
-* letters: at most len - M characters of a key are missing in the other
+* letters: at most len - M characters of a key are missing in the other, repeats counted
+* overlap: 400 * (common bigrams - 1) >= (6 cutoff - 403) * T, with keys padded at both ends
+  (matched blocks separated by d unmatched characters keep at least M + 1 - d bigrams, and
+  d = T - 2M)
 * edits:   200 * levenshtein(a, b) <= (201 - 2 cutoff) * T
 
-If o of a key's bigrams are aligned, the k rarest of them are among the ``length + 1 - o + k``
-rarest of each key, counting all that are equally rare as the last. So each key joins on the
-sets of k of these alone, and frequent bigrams never form big join groups. Each key also has
-k - 2 blanks that count as its most frequent bigrams, as short keys may share only two. All bounds are checked where
-keys meet, so that only pairs that pass them are written. These are scored by ``difflib`` in
-an Arrow-batched pandas UDF.
+Each key has two bitmaps of 64 bits, of its letters and of its bigrams. Both sides are dealt
+into packs of bounded size, and a task compares the bitmaps of one pack of each. So what is
+shuffled are short keys, not what they have in common, and only pairs that pass these bounds
+leave a task. Pairs within the edits are scored by ``difflib`` in an Arrow-batched pandas UDF.
 
-The higher the cutoff, the fewer keys meet. As only the best match of a name counts, names
+The higher the cutoff, the fewer pairs pass. As only the best match of a name counts, names
 are first matched at high cutoffs, and lower ones are left to names that found nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +41,9 @@ PAD_START = "\u0002"
 PAD_END = "\u0003"
 #: Cutoffs tried before the one asked for, highest first.
 HIGH_CUTOFFS = (90, 85)
+#: About how many keys of each side one task compares at a time.
+TEACHER_PACK = 4_096
+ROSTER_PACK = 16_384
 
 
 def instructor_roster(instructors: DataFrame) -> DataFrame:
@@ -85,96 +82,95 @@ def _gestalt_udf(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _check_cutoff(cutoff: int) -> None:
     if not 68 <= cutoff <= 100:
-        raise ValueError("bigram blocking is complete only for cutoffs from 68 to 100")
-
-
-def _set_size(cutoff: int) -> int:
-    """How many bigrams keys meet on: the more they must share, the larger sets stay few."""
-    return 4 if cutoff >= 90 else 3
-
-
-def _rare_count(length: Column, cutoff: int) -> Column:
-    """How many of a key's rarest bigrams hold a whole set that any partner shares."""
-    shortest_partner = F.ceil(length * F.lit(2 * cutoff - 1) / F.lit(401 - 2 * cutoff))
-    min_overlap = F.ceil((length + shortest_partner) * F.lit(6 * cutoff - 403) / F.lit(400)) + 1
-    size = _set_size(cutoff)
-    return F.greatest(length + 1 + size - min_overlap, F.lit(size)).cast("int")
-
-
-def _placed_bigrams(keys: DataFrame, block_by: list[str]) -> DataFrame:
-    padded = F.concat(F.lit(PAD_START), "key", F.lit(PAD_END))
-    grams = F.transform(F.sequence(F.lit(1), F.length("key") + 1), lambda i: F.substring(padded, i, 2))
-    return keys.select(*block_by, "key", F.posexplode(grams).alias("at", "gram"))
+        raise ValueError("common bigrams bound a score only for cutoffs from 68 to 100")
 
 
-def _letters(key: Column) -> Column:
-    """A bitmap of the characters in ``key``."""
-    return F.aggregate(F.split(key, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
+def _bitmap(features: Column) -> Column:
+    """64 bits, of which each feature sets one."""
+    return F.aggregate(features, F.lit(0).cast("long"), lambda bits, f: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(f), F.lit(64)))))
 
 
-def rare_bigram_sets(keys: DataFrame, frequency: DataFrame, block_by: list[str], cutoff: int) -> DataFrame:
-    """The bigram sets (``grams``, rarest first, with places ``at0``, ...) on which each ``key`` can meet a partner.
+def with_bitmaps(keys: DataFrame, key: str) -> DataFrame:
+    """``keys`` with the ``length`` of each ``key`` and bitmaps of its ``letters`` and ``bigrams``.
 
-    Each also has a bitmap of the key's ``letters``.
-    ``frequency`` has the count ``n`` of every ``gram``.
+    The second, third, ... time that a letter stands in a key counts as another letter.
     """
-    size = _set_size(cutoff)
-    placed = _placed_bigrams(keys, block_by).join(frequency, [*block_by, "gram"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    blank = F.struct(F.lit(2 ** 63 - 1).alias("n"), F.lit("").alias("gram"), F.lit(0).alias("at"))
-    found = placed.groupBy(*block_by, "key").agg(F.array_sort(F.collect_list(F.struct("n", "gram", "at"))).alias("grams")).withColumn(
-        "grams", F.concat("grams", F.array_repeat(blank, size - 2)))
-    last = F.get("grams", F.least(_rare_count(F.length("key"), cutoff), F.size("grams")) - 1)
-    rare = F.filter("grams", lambda g: F.struct(g["n"], g["gram"]) <= F.struct(last["n"], last["gram"]))
-    sets = found.select(*block_by, "key", _letters(F.col("key")).alias("letters"), rare.alias("rare"), F.lit("").alias("grams"), F.lit(-1).alias("turn"))
-    for i in range(size):
-        sets = sets.select("*", F.posexplode("rare").alias("next", "one")).where("next > turn").select(
-            *block_by, "key", "letters", "rare", F.concat("grams", "one.gram").alias("grams"), F.col("next").alias("turn"),
-            *[f"at{j}" for j in range(i)], F.col("one.at").alias(f"at{i}"))
-    return sets.drop("rare", "turn")
-
-
-def _dealt(keys: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows in as many tasks as shuffles have: few bytes of keys meet very many partners."""
-    return keys.select(*columns).repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns).distinct()
-
-
-def bigram_frequency(roster_keys: DataFrame, block_by: list[str]) -> DataFrame:
-    """How often each bigram stands in the ``rkey`` column."""
-    return _placed_bigrams(roster_keys.withColumnRenamed("rkey", "key"), block_by).groupBy(*block_by, "gram").agg(F.count("*").alias("n"))
-
-
-def candidate_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, frequency: DataFrame, cutoff: int, block_by: list[str]) -> DataFrame:
-    """Distinct (tkey, rkey) pairs that share a set of rare bigrams at about the same places and pass all bounds."""
-    tkeys = _dealt(teacher_keys.withColumnRenamed("tkey", "key"), [*block_by, "key"])
-    rkeys = _dealt(roster_keys.withColumnRenamed("rkey", "key"), [*block_by, "key"])
-    places = range(_set_size(cutoff))
-    left = materialize(rare_bigram_sets(tkeys, frequency, block_by, cutoff), "bigram-sets").withColumnsRenamed(
-        {"key": "tkey", "letters": "tletters", **{f"at{i}": f"tat{i}" for i in places}})
-    right = rare_bigram_sets(rkeys, frequency, block_by, cutoff).withColumnRenamed("key", "rkey")
-    a, b, t, r = F.length("tkey"), F.length("rkey"), F.col("tletters"), F.col("letters")
-    matched = F.ceil((a + b) * F.lit(2 * cutoff - 1) / F.lit(400))
-    apart = F.greatest(a, b) - matched
-    near = reduce(and_, [F.abs(F.col(f"tat{i}") - F.col(f"at{i}")) <= apart for i in places])
-    known = (F.bit_count(t.bitwiseAND(F.bitwise_not(r))) <= a - matched) & (F.bit_count(r.bitwiseAND(F.bitwise_not(t))) <= b - matched)
-    edits = F.floor((a + b) * F.lit(201 - 2 * cutoff) / F.lit(200)).cast("int")
-    met = left.join(right, [*block_by, "grams"]).where(
-        (F.least(a, b) >= matched) & known & near & (F.call_function("levenshtein", "tkey", "rkey", edits) >= 0))
-    return _dealt(met, [*block_by, "tkey", "rkey"])
-
-
-def fuzzy_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int = 80,
-                block_by: list[str] | tuple = (), frequency: DataFrame | None = None) -> DataFrame:
-    """Scored (tkey, rkey) pairs with score >= cutoff, found without an all-pairs scan.
+    # Columns of their own, as a lambda function would compute them again for each letter.
+    prepared = keys.withColumns({"_sorted": F.array_sort(F.split(key, "")), "_padded": F.concat(F.lit(PAD_START), key, F.lit(PAD_END))})
+    letters = F.transform("_sorted", lambda c, i: F.concat(c, (i - F.array_position("_sorted", c)).cast("string")))
+    bigrams = F.transform(F.sequence(F.lit(1), F.length(key) + 1), lambda i: F.substring("_padded", i, 2))
+    return prepared.withColumns({"length": F.length(key), "letters": _bitmap(letters), "bigrams": _bitmap(bigrams)}).drop("_sorted", "_padded")
+
+
+def near_keys(teachers: pd.DataFrame, roster: pd.DataFrame, cutoff: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all pairs whose lengths and bitmaps allow a score of ``cutoff``."""
+    by_length = np.argsort(roster["length"].to_numpy(), kind="stable")
+    b = roster["length"].to_numpy()[by_length].astype("int64")
+    letters, bigrams = (roster[c].to_numpy()[by_length].view("uint64") for c in ("letters", "bigrams"))
+    letter_bits, bigram_bits = (np.bitwise_count(bits).astype("int64") for bits in (letters, bigrams))
+    t_letters, t_bigrams = (teachers[c].to_numpy().view("uint64") for c in ("letters", "bigrams"))
+    alike = teachers.groupby(["length", np.bitwise_count(t_letters)]).indices
+    found = [(np.empty(0, "int64"), np.empty(0, "int64"))]
+    for (a, a_bits), rows in alike.items():
+        a, a_bits = int(a), int(a_bits)
+        matched = -(-(a + b) * (2 * cutoff - 1) // 400)
+        fits = np.flatnonzero(np.minimum(a, b) >= matched)
+        if not len(fits):
+            continue
+        # Keys stand by length, so those that fit are neighbours.
+        start, end = fits[0], fits[-1] + 1
+        common = np.maximum(a_bits - a, letter_bits - b) + matched
+        common = np.maximum(common, 0)[start:end].astype("uint8")
+        overlap = -(-(a + b) * (6 * cutoff - 403) // 400) + 1
+        for row in rows:
+            near = start + np.flatnonzero(np.bitwise_count(letters[start:end] & t_letters[row]) >= common)
+            most = np.maximum(int(np.bitwise_count(t_bigrams[row])) - a, bigram_bits[near] - b[near]) - 1 + overlap[near]
+            near = near[np.bitwise_count(bigrams[near] & t_bigrams[row]) >= most]
+            found.append((np.full(len(near), row), by_length[near]))
+    left, right = zip(*found)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _each(packs: int) -> Column:
+    """A copy of the row for every pack of the other side."""
+    return F.explode(F.sequence(F.lit(0), F.lit(packs - 1)))
+
+
+def candidate_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int, block_by: list[str]) -> DataFrame:
+    """Distinct (tkey, rkey) pairs that pass all bounds for a score of ``cutoff``."""
+    tkeys = with_bitmaps(teacher_keys.select(*block_by, "tkey").distinct(), "tkey")
+    if "letters" not in roster_keys.columns:
+        roster_keys = with_bitmaps(roster_keys, "rkey")
+    rkeys = roster_keys.select(*block_by, "rkey", "length", "letters", "bigrams").distinct()
+    tpacks, rpacks = teacher_keys.count() // TEACHER_PACK + 1, roster_keys.count() // ROSTER_PACK + 1
+    together = [*block_by, "tpack", "rpack"]
+    # Few bytes of keys are much work, so the number of tasks does not depend on their size.
+    tasks = int(teacher_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks if block_by else min(tasks, tpacks * rpacks)
+    left = tkeys.select("*", F.pmod(F.hash("tkey"), F.lit(tpacks)).alias("tpack"), _each(rpacks).alias("rpack")).repartition(tasks, *together)
+    right = rkeys.select("*", F.pmod(F.hash("rkey"), F.lit(rpacks)).alias("rpack"), _each(tpacks).alias("tpack")).repartition(tasks, *together)
+
+    def compare(teachers: pd.DataFrame, roster: pd.DataFrame) -> pd.DataFrame:
+        t, r = near_keys(teachers, roster, cutoff)
+        return teachers[[*block_by, "tkey"]].take(t).reset_index(drop=True).assign(rkey=roster["rkey"].to_numpy()[r])
+
+    schema = teacher_keys.select(*block_by, "tkey", F.lit("").alias("rkey")).schema
+    near = left.groupBy(*together).cogroup(right.groupBy(*together)).applyInPandas(compare, schema)
+    edits = F.floor((F.length("tkey") + F.length("rkey")) * F.lit(201 - 2 * cutoff) / F.lit(200)).cast("int")
+    return near.where(F.call_function("levenshtein", "tkey", "rkey", edits) >= 0)
+
+
+def fuzzy_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int = 80, block_by: list[str] | tuple = ()) -> DataFrame:
+    """Scored (tkey, rkey) pairs with score >= cutoff.
 
     ``teacher_keys`` has column ``tkey`` and ``roster_keys`` column ``rkey`` (plus
-    any ``block_by`` columns on both); keys must be non-empty. ``frequency`` is the
-    roster's :func:`bigram_frequency`, if known.
+    any ``block_by`` columns on both); keys must be non-empty. The roster's
+    :func:`with_bitmaps` are used if it has them.
     """
     _check_cutoff(cutoff)
     block_by = list(block_by)
-    frequency = frequency or materialize(bigram_frequency(roster_keys, block_by), "bigrams")
-    candidates = candidate_pairs(teacher_keys, roster_keys, frequency, cutoff, block_by)
+    candidates = candidate_pairs(teacher_keys, roster_keys, cutoff, block_by)
     scored = candidates.select(*block_by, "tkey", "rkey", _gestalt_udf("tkey", "rkey").alias("score"))
     return scored.where(F.col("score") >= cutoff)
 
@@ -195,14 +191,14 @@ def best_matches(variants: DataFrame, roster: DataFrame, cutoff: int = 80, block
     rkeys = roster.select(*block_by, "roster_name", match_key(F.col("roster_name")).alias("rkey")).where(
         F.col("rkey") != ""
     )
-    representatives = materialize(rkeys.groupBy(*block_by, "rkey").agg(F.min("roster_name").alias("roster_name")), "roster-keys")
-    frequency = materialize(bigram_frequency(representatives, block_by), "bigrams")
+    representatives = rkeys.groupBy(*block_by, "rkey").agg(F.min("roster_name").alias("roster_name"))
+    representatives = materialize(with_bitmaps(representatives, "rkey"), "roster-keys")
     found = exact.withColumn("score", F.lit(100))
     for step in [*(c for c in HIGH_CUTOFFS if c > cutoff), cutoff]:
         tkeys = materialize(tkeys, "pending")
         if tkeys.isEmpty():
             break
-        pairs = fuzzy_pairs(tkeys, representatives, step, block_by, frequency)
+        pairs = fuzzy_pairs(tkeys, representatives, step, block_by)
         named = pairs.join(representatives, [*block_by, "rkey"]).join(tkeys, [*block_by, "tkey"])
         fuzzy = materialize(better_matches(named.select("id", F.lit(None).cast("int").alias("variant_position"), "roster_name", "score")), "fuzzy-matches")
         found = found.unionByName(fuzzy)

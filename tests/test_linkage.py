@@ -125,6 +125,33 @@ def test_blocked_matching_equals_brute_force(spark):
     assert got == want
 
 
+def test_packs_of_keys_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "TEACHER_PACK", 9)
+    monkeypatch.setattr(linkage, "ROSTER_PACK", 14)
+    rng = random.Random(11)
+    roster = sorted({_key(_name(rng, 2)) for _ in range(60)})
+    teachers = sorted({_key(_misspell(rng, rng.choice(roster))) for _ in range(40)})
+    tkeys = spark.createDataFrame([(t,) for t in teachers], "tkey string")
+    rkeys = spark.createDataFrame([(r,) for r in roster], "rkey string")
+    got = sorted(map(tuple, linkage.fuzzy_pairs(tkeys, rkeys, 80).collect()))
+    assert got == [(t, r, _score(t, r)) for t in teachers for r in roster if _score(t, r) >= 80]
+
+
+def test_stages_write_no_more_rows_than_there_are_names(spark, monkeypatch):
+    written, materialize = [], linkage.materialize
+
+    def record(df, *purpose):
+        stored = materialize(df, *purpose)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(linkage, "materialize", record)
+    # Names made up for the test.
+    roster = ["Borlomi Pimsakn", "Quahun Torfel", "Denlevni Zukamar"]
+    assert _match(spark, ["Borlomi Pimsaken"], roster)["t000"] == ("Borlomi Pimsakn", 97)
+    assert max(written) <= len(roster)
+
+
 def test_low_cutoffs_are_left_to_names_without_a_close_match(spark, monkeypatch):
     compared, fuzzy_pairs = {}, linkage.fuzzy_pairs
 
