@@ -32,13 +32,16 @@ def build_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     return linkage.instructor_roster(build_instructors(spark, base_dir))
 
 
-def build_matches(spark: SparkSession, base_dir: str, match_dir: str | None = None) -> DataFrame:
+def build_matches(spark: SparkSession, base_dir: str, match_dir: str | None = None,
+                  instructors: DataFrame | None = None) -> DataFrame:
     """The best roster name of every teacher.
 
     With ``match_dir`` the matches are stored there, and only names that are new since the
-    last run are compared.
+    last run are compared. Jobs that have the section instructors already pass them, so that
+    package responses are parsed only once.
     """
-    return match_teachers(build_cleaned(spark, base_dir), build_roster(spark, base_dir), match_dir)
+    roster = build_roster(spark, base_dir) if instructors is None else linkage.instructor_roster(instructors)
+    return match_teachers(build_cleaned(spark, base_dir), roster, match_dir)
 
 
 def match_teachers(cleaned: DataFrame, roster: DataFrame, match_dir: str | None = None) -> DataFrame:
@@ -148,10 +151,12 @@ def match_confidence(spark: SparkSession, base_dir: str, match_dir: str | None =
     return linkage.match_confidence(build_matches(spark, base_dir, match_dir))
 
 
-def build_section_ratings(spark: SparkSession, base_dir: str, match_dir: str | None = None) -> DataFrame:
-    return linkage.section_instructor_ratings(
-        build_instructors(spark, base_dir), build_matches(spark, base_dir, match_dir), build_profiles(spark, base_dir)
-    )
+def build_section_ratings(spark: SparkSession, base_dir: str, match_dir: str | None = None,
+                          instructors: DataFrame | None = None) -> DataFrame:
+    """Every section instructor with the rating of the matched teacher."""
+    instructors = materialize(build_instructors(spark, base_dir) if instructors is None else instructors, "instructors")
+    matches = build_matches(spark, base_dir, match_dir, instructors)
+    return linkage.section_instructor_ratings(instructors, matches, build_profiles(spark, base_dir))
 
 
 def section_instructor_ratings(spark: SparkSession, base_dir: str, match_dir: str | None = None) -> DataFrame:
