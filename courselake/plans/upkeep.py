@@ -52,12 +52,13 @@ def full_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None,
         run_ts = reports.agg(F.max("fetched_at")).first()[0]
     parsed = materialize(package_elements(packages), "packages")
     courses = catalog_plans.build_courses(spark, base_dir)
-    matches = teacher_plans.build_matches(spark, base_dir, match_dir).select("id", "best_course_match", "match_score")
+    instructors = catalog_ops.section_instructors(parsed)
+    matches = teacher_plans.build_matches(spark, base_dir, match_dir, instructors).select("id", "best_course_match", "match_score")
     tables = {
         "course_grades": build_course_grades(spark, base_dir),
         "courses": courses,
         "sections": catalog_ops.catalog_sections(parsed, courses),
-        "section_instructors": catalog_ops.section_instructors(parsed),
+        "section_instructors": instructors,
         "section_meetings": catalog_ops.section_meetings(parsed),
         "teachers": teacher_plans.build_profiles(spark, base_dir),
         "teachers_cleaned": teacher_plans.build_cleaned(spark, base_dir).join(matches, "id", "left"),
