@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from courselake.operators import catalog as catalog_ops
 from courselake.operators import history, linkage
 from courselake.operators import overviews as ops
-from courselake.plans.catalog import build_courses, build_sections, courses_with_grades
+from courselake.plans.catalog import build_courses, courses_with_grades, packages
 from courselake.plans.common import inputs, output_dir
 from courselake.plans.grades import build_course_grades
 from courselake.plans.teachers import build_section_ratings, build_profiles
+from courselake.session import materialize
 from courselake.sinks.history_store import add_to_history, read_history
 from courselake.sources import grades as grade_feeds
 from courselake.sources.rejects import package_rejects
@@ -29,9 +30,11 @@ def course_offering_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def course_guide(spark: SparkSession, base_dir: str, match_dir: str | None = None) -> DataFrame:
     """Give students one overview row per catalog course."""
     courses = build_courses(spark, base_dir)
+    parsed = materialize(packages(spark, base_dir), "packages")
     grades = catalog_ops.courses_with_grades(courses, build_course_grades(spark, base_dir))
-    ratings = linkage.teacher_course_ratings(build_section_ratings(spark, base_dir, match_dir))
-    return ops.course_guide(courses, grades, build_sections(spark, base_dir), ratings)
+    ratings = linkage.teacher_course_ratings(
+        build_section_ratings(spark, base_dir, match_dir, catalog_ops.section_instructors(parsed)))
+    return ops.course_guide(courses, grades, catalog_ops.catalog_sections(parsed, courses), ratings)
 
 
 def instructor_grade_profile(spark: SparkSession, base_dir: str, match_dir: str | None = None) -> DataFrame:
