@@ -15,9 +15,11 @@ a pair of keys needs M >= (2 cutoff - 1) T / 400, and from that, in integers:
 * edits:   200 * levenshtein(a, b) <= (201 - 2 cutoff) * T
 
 Each key has two bitmaps of 64 bits, of its letters and of its bigrams. Both sides are dealt
-into packs of bounded size, and a task compares the bitmaps of one pack of each. So what is
-shuffled are short keys, not what they have in common, and only pairs that pass these bounds
-leave a task. Pairs within the edits are scored by ``difflib`` in an Arrow-batched pandas UDF.
+into packs, and a task compares the bitmaps of one pack of each. So what is shuffled are short
+keys, not what they have in common, and only pairs that pass these bounds leave a task. A key is
+copied for every pack of the other side; as packs grow with the names, and their number does not,
+what is shuffled grows like the names. Pairs within the edits are scored by ``difflib`` in an
+Arrow-batched pandas UDF.
 
 The higher the cutoff, the fewer pairs pass. As only the best match of a name counts, names
 are first matched at high cutoffs, and lower ones are left to names that found nothing.
@@ -25,6 +27,8 @@ are first matched at high cutoffs, and lower ones are left to names that found n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -41,9 +45,13 @@ PAD_START = "\u0002"
 PAD_END = "\u0003"
 #: Cutoffs tried before the one asked for, highest first.
 HIGH_CUTOFFS = (90, 85)
-#: About how many keys of each side one task compares at a time.
-TEACHER_PACK = 4_096
-ROSTER_PACK = 16_384
+#: About how many keys of each side a task holds at most; this bounds its memory.
+TEACHER_PACK = 131_072
+ROSTER_PACK = 524_288
+#: Pairs of keys that are worth a task of their own.
+TASK_PAIRS = 1 << 26
+#: Near pairs after which a task hands on what it has found.
+NEAR_PAIRS = 1 << 18
 
 
 def instructor_roster(instructors: DataFrame) -> DataFrame:
@@ -103,15 +111,15 @@ def with_bitmaps(keys: DataFrame, key: str) -> DataFrame:
     return prepared.withColumns({"length": F.length(key), "letters": _bitmap(letters), "bigrams": _bitmap(bigrams)}).drop("_sorted", "_padded")
 
 
-def near_keys(teachers: pd.DataFrame, roster: pd.DataFrame, cutoff: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of all pairs whose lengths and bitmaps allow a score of ``cutoff``."""
+def near_keys(teachers: pd.DataFrame, roster: pd.DataFrame, cutoff: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs whose lengths and bitmaps allow a score of ``cutoff``, in parts."""
     by_length = np.argsort(roster["length"].to_numpy(), kind="stable")
     b = roster["length"].to_numpy()[by_length].astype("int64")
     letters, bigrams = (roster[c].to_numpy()[by_length].view("uint64") for c in ("letters", "bigrams"))
     letter_bits, bigram_bits = (np.bitwise_count(bits).astype("int64") for bits in (letters, bigrams))
     t_letters, t_bigrams = (teachers[c].to_numpy().view("uint64") for c in ("letters", "bigrams"))
     alike = teachers.groupby(["length", np.bitwise_count(t_letters)]).indices
-    found = [(np.empty(0, "int64"), np.empty(0, "int64"))]
+    found, pairs = [], 0
     for (a, a_bits), rows in alike.items():
         a, a_bits = int(a), int(a_bits)
         matched = -(-(a + b) * (2 * cutoff - 1) // 400)
@@ -128,8 +136,24 @@ def near_keys(teachers: pd.DataFrame, roster: pd.DataFrame, cutoff: int) -> tupl
             most = np.maximum(int(np.bitwise_count(t_bigrams[row])) - a, bigram_bits[near] - b[near]) - 1 + overlap[near]
             near = near[np.bitwise_count(bigrams[near] & t_bigrams[row]) >= most]
             found.append((np.full(len(near), row), by_length[near]))
-    left, right = zip(*found)
-    return np.concatenate(left), np.concatenate(right)
+            pairs += len(near)
+            if pairs >= NEAR_PAIRS:
+                yield tuple(map(np.concatenate, zip(*found)))
+                found, pairs = [], 0
+    if pairs:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def pack_counts(teachers: int, roster: int, tasks: int) -> tuple[int, int]:
+    """Into how many packs so many keys of each side are dealt, to be compared by ``tasks`` tasks.
+
+    There are some pairs of packs for every task, if that many are worth it, and packs of both
+    sides are about equally large, which takes the fewest copies. Only packs that would be too
+    large for a task's memory are divided further.
+    """
+    wanted = min(4 * tasks, teachers * roster // TASK_PAIRS + 1)
+    tpacks = max(round((wanted * teachers / max(roster, 1)) ** 0.5), teachers // TEACHER_PACK + 1)
+    return tpacks, max(-(-wanted // tpacks), roster // ROSTER_PACK + 1)
 
 
 def _each(packs: int) -> Column:
@@ -143,20 +167,22 @@ def candidate_pairs(teacher_keys: DataFrame, roster_keys: DataFrame, cutoff: int
     if "letters" not in roster_keys.columns:
         roster_keys = with_bitmaps(roster_keys, "rkey")
     rkeys = roster_keys.select(*block_by, "rkey", "length", "letters", "bigrams").distinct()
-    tpacks, rpacks = teacher_keys.count() // TEACHER_PACK + 1, roster_keys.count() // ROSTER_PACK + 1
+    tasks = int(teacher_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tpacks, rpacks = pack_counts(teacher_keys.count(), roster_keys.count(), tasks)
     together = [*block_by, "tpack", "rpack"]
+    left = tkeys.select("*", F.pmod(F.hash("tkey"), F.lit(tpacks)).alias("tpack"), _each(rpacks).alias("rpack"))
+    right = rkeys.select("*", F.pmod(F.hash("rkey"), F.lit(rpacks)).alias("rpack"), _each(tpacks).alias("tpack"))
     # Few bytes of keys are much work, so the number of tasks does not depend on their size.
-    tasks = int(teacher_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = tasks if block_by else min(tasks, tpacks * rpacks)
-    left = tkeys.select("*", F.pmod(F.hash("tkey"), F.lit(tpacks)).alias("tpack"), _each(rpacks).alias("rpack")).repartition(tasks, *together)
-    right = rkeys.select("*", F.pmod(F.hash("rkey"), F.lit(rpacks)).alias("rpack"), _each(tpacks).alias("tpack")).repartition(tasks, *together)
+    packs = left.unionByName(right, allowMissingColumns=True).repartition(tasks if block_by else min(tasks, tpacks * rpacks), *together)
 
-    def compare(teachers: pd.DataFrame, roster: pd.DataFrame) -> pd.DataFrame:
-        t, r = near_keys(teachers, roster, cutoff)
-        return teachers[[*block_by, "tkey"]].take(t).reset_index(drop=True).assign(rkey=roster["rkey"].to_numpy()[r])
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys = pd.concat(batches, ignore_index=True)
+        teachers, roster = (keys[keys[key].notna()].reset_index(drop=True) for key in ("tkey", "rkey"))
+        for t, r in near_keys(teachers, roster, cutoff):
+            yield teachers[[*block_by, "tkey"]].take(t).reset_index(drop=True).assign(rkey=roster["rkey"].to_numpy()[r])
 
     schema = teacher_keys.select(*block_by, "tkey", F.lit("").alias("rkey")).schema
-    near = left.groupBy(*together).cogroup(right.groupBy(*together)).applyInPandas(compare, schema)
+    near = packs.groupBy(*together).applyInPandas(compare, schema)
     edits = F.floor((F.length("tkey") + F.length("rkey")) * F.lit(201 - 2 * cutoff) / F.lit(200)).cast("int")
     return near.where(F.call_function("levenshtein", "tkey", "rkey", edits) >= 0)
 

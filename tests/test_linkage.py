@@ -192,3 +192,22 @@ def test_one_teacher_per_roster_name(spark):
     )
     rows = linkage.section_instructor_ratings(instructors, matches, teachers).orderBy("position", "instructor_position").collect()
     assert [(r.teacher_id, r.num_ratings) for r in rows] == [("b", 9), ("b", 9), (None, None)]
+
+
+def test_copies_of_a_key_do_not_grow_with_the_number_of_names():
+    small, large = linkage.pack_counts(40_000, 1_000_000, 8), linkage.pack_counts(120_000, 3_000_000, 8)
+    assert small == large
+    teachers, roster = linkage.pack_counts(10_000_000, 100_000_000, 8)
+    assert 10_000_000 / teachers <= linkage.TEACHER_PACK and 100_000_000 / roster <= linkage.ROSTER_PACK
+
+
+def test_near_pairs_found_in_parts_are_complete(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "TASK_PAIRS", 100)
+    monkeypatch.setattr(linkage, "NEAR_PAIRS", 3)
+    rng = random.Random(5)
+    roster = sorted({_key(_name(rng, 2)) for _ in range(50)})
+    teachers = sorted({_key(_misspell(rng, rng.choice(roster))) for _ in range(30)})
+    tkeys = spark.createDataFrame([(t,) for t in teachers], "tkey string")
+    rkeys = spark.createDataFrame([(r,) for r in roster], "rkey string")
+    got = sorted(map(tuple, linkage.fuzzy_pairs(tkeys, rkeys, 80).collect()))
+    assert got == [(t, r, _score(t, r)) for t in teachers for r in roster if _score(t, r) >= 80]
